@@ -264,3 +264,38 @@ def _narrow_sql() -> str:
 
 
 NARROW_SCHEMA_PLAN_SQL = _narrow_sql()
+
+
+def input_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One long table profiling all inputs: (section, source, item, value) as text.
+
+    Sections: columns (type, non-null and stored rows), devices (distinct devices per
+    source), time_span (first and last local times), value_counts, distributions
+    (density histograms of scores and times), app_vocabulary (its size) and preview (the
+    earliest labelled impressions as JSON).
+    """
+    cols = table_column_profile(spark, base_dir).select(
+        F.lit("columns").alias("section"), F.col("table_name").alias("source"),
+        F.col("column_name").alias("item"),
+        F.format_string("%s, %d of %d non-null", "data_type", "non_null", "rows").alias("value"))
+    devices = device_distinct_counts(spark, base_dir).select(
+        F.lit("devices"), "source", F.lit("distinct devices"), F.col("devices").cast("string"))
+    spans = split_time_span(spark, base_dir).select(
+        F.lit("time_span"), "source", F.lit("first .. last"),
+        F.concat_ws(" .. ", "first_local", "last_local"))
+    counts = category_value_counts(spark, base_dir).select(
+        F.lit("value_counts"), "source", "value", F.col("rows").cast("string"))
+    dists = density_histograms_report(spark, base_dir).select(
+        F.lit("distributions"), "source", F.format_string("bin %d [%.6g, %.6g)", "bin", "lo", "hi"),
+        F.col("density").cast("string"))
+    vocab = app_vocabulary(spark, base_dir).agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("app_vocabulary"), F.lit("app_lists"), F.lit("distinct app ids"), F.col("n").cast("string"))
+    preview = first_rows_preview(spark, base_dir).select(
+        F.lit("preview"), F.lit("train_impressions"), F.col("id").cast("string"),
+        F.to_json(F.struct("*")))
+    parts = [cols, devices, spans, counts, dists, vocab, preview]
+    names = ["section", "source", "item", "value"]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.union(p.toDF(*names))
+    return out

@@ -20,7 +20,8 @@ from clickforge.plans.common import (SQL_CLICK_DAY, SQL_LOCAL_DAY, impressions_w
                                      stacked_impressions_sql, train_with_days)
 from clickforge.sources import tables
 
-CLICKED = (F.col("target") == 1).cast("long")
+def clicked() -> "F.Column":
+    return (F.col("target") == 1).cast("long")
 
 
 def _train_days(spark, base_dir):
@@ -33,7 +34,7 @@ def click_log_build(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_ctr_report(spark: SparkSession, base_dir: str) -> DataFrame:
     train = _train_days(spark, base_dir)
-    imps = train.select("day", F.lit(1).alias("i"), CLICKED.alias("c"), F.lit(0).alias("d"))
+    imps = train.select("day", F.lit(1).alias("i"), clicked().alias("c"), F.lit(0).alias("d"))
     clk = click_log(train).select(F.col("click_day").alias("day"), F.lit(0).alias("i"),
                                   F.lit(0).cast("long").alias("c"), F.lit(1).alias("d"))
     daily = imps.unionByName(clk).groupBy("day").agg(
@@ -46,7 +47,7 @@ def daily_ctr_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def position_ctr_report(spark: SparkSession, base_dir: str) -> DataFrame:
     train = tables.train_rows(spark, base_dir)
     per_pos = train.groupBy("pos").agg(F.count(F.lit(1)).alias("impressions"),
-                                       F.sum(CLICKED).cast("long").alias("clicked"))
+                                       F.sum(clicked()).cast("long").alias("clicked"))
     total = train.agg(F.count(F.lit(1)).alias("__total"))
     return per_pos.crossJoin(F.broadcast(total)).select(
         "pos", "impressions", "clicked", ratio(F.col("clicked"), F.col("impressions")).alias("ctr"),
@@ -57,7 +58,7 @@ def news_daily_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     train = _train_days(spark, base_dir)
     out = train.groupBy("newsid", "day").agg(
         F.count(F.lit(1)).alias("impressions"), F.count_distinct("deviceid").alias("devices"),
-        F.sum(CLICKED).cast("long").alias("clicked"))
+        F.sum(clicked()).cast("long").alias("clicked"))
     return out.withColumn("ctr", ratio(F.col("clicked"), F.col("impressions")))
 
 
@@ -70,7 +71,7 @@ def device_apps(spark: SparkSession, base_dir: str) -> DataFrame:
 def device_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     train = tables.train_rows(spark, base_dir)
     per_dev = train.groupBy("deviceid").agg(
-        F.count(F.lit(1)).alias("impressions"), F.sum(CLICKED).cast("long").alias("clicked"),
+        F.count(F.lit(1)).alias("impressions"), F.sum(clicked()).cast("long").alias("clicked"),
         F.count_distinct("newsid").alias("news"), F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"))
     profiles = tables.read_table(spark, base_dir, "user_profiles").select("deviceid").distinct() \
@@ -85,7 +86,7 @@ def device_activity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _per_device(train: DataFrame, *extra: str) -> DataFrame:
     return train.groupBy("deviceid", *extra).agg(F.count(F.lit(1)).alias("impressions"),
-                                                 F.sum(CLICKED).cast("long").alias("clicked"))
+                                                 F.sum(clicked()).cast("long").alias("clicked"))
 
 
 def user_level_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def top_devices_by_impressions(spark: SparkSession, base_dir: str, n: int = 20)
 
 def top_news_by_clicks(spark: SparkSession, base_dir: str, n: int = 20) -> DataFrame:
     train = tables.train_rows(spark, base_dir)
-    counts = train.groupBy("newsid").agg(F.sum(CLICKED).cast("long").alias("clicked"),
+    counts = train.groupBy("newsid").agg(F.sum(clicked()).cast("long").alias("clicked"),
                                          F.count(F.lit(1)).alias("impressions"))
     top = _top(counts, [F.desc("clicked"), F.asc("newsid")], n)
     return top.select("rank", "newsid", "clicked", "impressions",
