@@ -39,7 +39,7 @@ class ModelRun:
     importance: DataFrame     # (feature, importance)
 
 
-def _train_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
+def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
                  params: boosting.BoostParams, valid_day) -> ModelRun:
     work = new_work_dir(spark, "click_model")
     names = feature_columns(cfg)
@@ -92,7 +92,7 @@ def click_model_run(spark: SparkSession, base_dir: str, cfg: FeatureConfig = FUL
                     valid_day=config.VALIDATION_DAY) -> ModelRun:
     """The model run for these inputs and settings, trained once per session."""
     key = (checkpoint_root(spark), os.path.abspath(base_dir), cfg, params, valid_day)
-    return run_cache(key, lambda: _train_model(spark, base_dir, cfg, params, valid_day))
+    return run_cache(key, lambda: train_click_model(spark, base_dir, cfg, params, valid_day))
 
 
 def click_model_validation(spark: SparkSession, base_dir: str) -> DataFrame:
