@@ -13,4 +13,4 @@ _RUNS: dict[Hashable, object] = {}
 def run_cache(key: Hashable, build: Callable[[], T]) -> T:
     if key not in _RUNS:
         _RUNS[key] = build()
-    return _RUNS[key]  # type: ignore[return-value]
+    return _RUNS[key]
