@@ -76,18 +76,24 @@ def first_seen_dictionaries(rows: DataFrame, columns: Sequence[str],
 
 
 def apply_dictionaries(rows: DataFrame, columns: Sequence[str], dictionaries: DataFrame,
-                       missing: int = -1) -> DataFrame:
-    """Replace each column by its code from ``first_seen_dictionaries`` output."""
+                       missing: int = -1, key: str = "id") -> DataFrame:
+    """Replace each column by its code from ``first_seen_dictionaries`` output.
+
+    All columns are looked up with one join: rows are unpivoted into (key, column_name,
+    value), joined with the stacked dictionaries on (column_name, value), and pivoted back
+    per key. Null and unseen values get ``missing``. ``key`` must identify rows.
+    """
     types = {f.name: f.dataType for f in rows.schema.fields}
-    out = rows
-    for c in columns:
-        d = dictionaries.where(F.col("column_name") == c).select(
-            F.col("value").alias("__value"), F.col("code").alias("__code"))
-        out = out.withColumn("__text", value_text(c, types[c]))
-        out = out.join(d, out["__text"] == d["__value"], "left") \
-                 .withColumn(c, F.coalesce("__code", F.lit(missing)).cast("int")) \
-                 .drop("__value", "__code", "__text")
-    return out
+    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), value_text(c, types[c]).alias("value"))
+                        for c in columns])
+    long = rows.select(key, F.explode(entries).alias("__e")).select(
+        key, F.col("__e.column_name").alias("column_name"), F.col("__e.value").alias("value"))
+    coded = long.join(dictionaries, ["column_name", "value"], "left")
+    wide = coded.groupBy(key).agg(*[
+        F.coalesce(F.max(F.when(F.col("column_name") == c, F.col("code"))), F.lit(missing))
+        .cast("int").alias(c) for c in columns])
+    others = [c for c in rows.columns if c not in columns]
+    return rows.select(*others).join(wide, key) if others != [key] else wide
 
 
 def first_seen_dictionary(rows: DataFrame, column: str, order: Sequence[str]) -> DataFrame:

@@ -40,22 +40,19 @@ def gap_columns(keys: Sequence[str], offsets: Iterable[int] = config.GAP_OFFSETS
     return names
 
 
-def exposure_gaps(rows: DataFrame, keys: Sequence[str],
-                  offsets: Sequence[int] = config.GAP_OFFSETS,
-                  bucket_ms: int = config.GAP_BUCKET_MS,
-                  carry: Sequence[str] = ("id",)) -> DataFrame:
-    """Return ``carry`` columns plus the prev/next gaps of ``keys`` for every row."""
-    prefix = key_prefix(keys)
-    offsets = sorted(set(int(k) for k in offsets))
-    kmax = max(offsets)
+def _gap_core(long: DataFrame, offsets: Sequence[int], bucket_ms: int,
+              carry: Sequence[str]) -> DataFrame:
+    """Gaps over ``long`` rows (carry..., ts, __ks, __gk): one group per (__ks, __gk).
 
-    base = rows.select(*[F.col(c) for c in carry if c != "ts"], F.col("ts"),
-                       group_key(keys).alias("__gk"),
-                       F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__b"))
+    Returns carry..., __ks and generic columns __prev{k} / __next{k}.
+    """
+    kmax = max(offsets)
+    base = long.withColumn("__b", F.floor(F.col("ts") / F.lit(bucket_ms)))
+    part = ["__ks", "__gk", "__b"]
 
-    # Level 1: within (key, bucket), ordered by time. Order inside a tie is irrelevant:
+    # Level 1: within (group, bucket), ordered by time. Order inside a tie is irrelevant:
     # every value below is taken as a minimum over the tie.
-    w = Window.partitionBy("__gk", "__b").orderBy("ts")
+    w = Window.partitionBy(*part).orderBy("ts")
     level1 = {
         "__rn": F.row_number().over(w),
         "__n": F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
@@ -78,21 +75,21 @@ def exposure_gaps(rows: DataFrame, keys: Sequence[str],
 
     # Halo: first and last kmax times of each bucket, then the neighbours' times.
     edges = (step1.where((F.col("__rn") <= kmax) | (F.col("__rn") > F.col("__n") - kmax))
-             .groupBy("__gk", "__b")
+             .groupBy(*part)
              .agg(F.array_sort(F.collect_list(F.when(F.col("__rn") <= kmax, F.col("ts"))))
                   .alias("__head"),
                   F.array_sort(F.collect_list(F.when(F.col("__rn") > F.col("__n") - kmax,
                                                      F.col("ts")))).alias("__tail")))
-    wb = Window.partitionBy("__gk").orderBy("__b")
+    wb = Window.partitionBy("__ks", "__gk").orderBy("__b")
     before_times = F.array_sort(F.flatten(F.collect_list("__tail").over(wb.rowsBetween(-kmax, -1))))
     after_times = F.array_sort(F.flatten(F.collect_list("__head").over(wb.rowsBetween(1, kmax))))
     halo = edges.select(
-        "__gk", "__b",
+        *part,
         F.slice(F.reverse(before_times), 1, kmax).alias("__prev_ctx"),  # nearest first
         F.slice(after_times, 1, kmax).alias("__next_ctx"),              # nearest first
     )
 
-    joined = step2.join(halo, ["__gk", "__b"], "left")
+    joined = step2.join(halo, part, "left")
     gaps = {}
     for k in offsets:
         prev_t = F.when(F.col("__before") >= k, F.col(f"__p{k}")).otherwise(
@@ -100,7 +97,58 @@ def exposure_gaps(rows: DataFrame, keys: Sequence[str],
         next_t = F.when(F.col("__before") + k < F.col("__n"), F.col(f"__q{k}")).otherwise(
             F.try_element_at("__next_ctx",
                              (F.col("__before") + 1 + k - F.col("__n")).cast("int")))
-        gaps[f"{prefix}_prev{k}_exposure_ts_gap"] = (F.col("ts") - prev_t).cast("long")
-        gaps[f"{prefix}_next{k}_exposure_ts_gap"] = (next_t - F.col("ts")).cast("long")
-    carry_cols = [F.col(c) for c in carry]
-    return joined.select(*carry_cols, *[gaps[n].alias(n) for n in gap_columns(keys, offsets)])
+        gaps[f"__prev{k}"] = (F.col("ts") - prev_t).cast("long")
+        gaps[f"__next{k}"] = (next_t - F.col("ts")).cast("long")
+    return joined.select(*[F.col(c) for c in carry], "__ks", *[v.alias(n) for n, v in gaps.items()])
+
+
+def exposure_gaps(rows: DataFrame, keys: Sequence[str],
+                  offsets: Sequence[int] = config.GAP_OFFSETS,
+                  bucket_ms: int = config.GAP_BUCKET_MS,
+                  carry: Sequence[str] = ("id",)) -> DataFrame:
+    """Return ``carry`` columns plus the prev/next gaps of ``keys`` for every row."""
+    prefix = key_prefix(keys)
+    offsets = sorted(set(int(k) for k in offsets))
+    long = rows.select(*[F.col(c) for c in carry if c != "ts"], F.col("ts"),
+                       F.lit(0).alias("__ks"), group_key(keys).alias("__gk"))
+    out = _gap_core(long, offsets, bucket_ms, carry)
+    names = {}
+    for k in offsets:
+        names[f"__prev{k}"] = f"{prefix}_prev{k}_exposure_ts_gap"
+        names[f"__next{k}"] = f"{prefix}_next{k}_exposure_ts_gap"
+    return out.select(*[F.col(c) for c in carry],
+                      *[F.col(g).alias(names[g]) for n in gap_columns(keys, offsets)
+                        for g in names if names[g] == n])
+
+
+def exposure_gaps_many(rows: DataFrame, key_sets: Sequence[Sequence[str]],
+                       offsets: Sequence[int] = config.GAP_OFFSETS,
+                       bucket_ms: int = config.GAP_BUCKET_MS) -> DataFrame:
+    """(id, gaps of every key set): all key sets in one stacked pass.
+
+    Each impression is repeated once per key set, tagged with the key set's number and a
+    group struct over the union of the key columns (columns outside the set left null),
+    so one exchange and one sort serve every key set. The per-key-set results are then
+    pivoted back into one row per id.
+    """
+    offsets = sorted(set(int(k) for k in offsets))
+    all_keys = list(dict.fromkeys(k for ks in key_sets for k in ks))
+    types = {f.name: f.dataType for f in rows.schema.fields}
+    entries = []
+    for i, ks in enumerate(key_sets):
+        gk = F.struct(*[(F.col(k) if k in ks else F.lit(None).cast(types[k])).alias(k)
+                        for k in all_keys])
+        entries.append(F.struct(F.lit(i).alias("ks"), gk.alias("gk")))
+    long = rows.select("id", "ts", F.explode(F.array(*entries)).alias("__e")).select(
+        "id", "ts", F.col("__e.ks").alias("__ks"), F.col("__e.gk").alias("__gk"))
+    out = _gap_core(long, offsets, bucket_ms, ("id",))
+    aggs = []
+    for i, ks in enumerate(key_sets):
+        prefix = key_prefix(ks)
+        for k in offsets:
+            for d in ("prev", "next"):
+                aggs.append(F.max(F.when(F.col("__ks") == i, F.col(f"__{d}{k}")))
+                            .alias(f"{prefix}_{d}{k}_exposure_ts_gap"))
+    wide = out.groupBy("id").agg(*aggs)
+    cols = [c for ks in key_sets for c in gap_columns(ks, offsets)]
+    return wide.select("id", *cols)

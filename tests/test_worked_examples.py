@@ -159,3 +159,18 @@ def test_app_ids(spark):
     # A made-up list with a repeated app and a version token.
     df = spark.createDataFrame([("[app_1 app_20 app_1 v1.5]",), (None,), ("[]",)], "applist string")
     assert [r.ids for r in df.select(app_ids("applist").alias("ids")).collect()] == [[1, 20, 1], [], []]
+
+
+def test_stacked_gaps_equal_single_key_sets(spark):
+    rows = spark.createDataFrame(
+        [(1, "a", 1, 100), (2, "a", 1, 100), (3, "a", 2, 250), (4, None, 2, 400), (5, "b", None, 400),
+         (6, "a", 1, 900), (7, None, 2, 901)], "id long, g string, h int, ts long")
+    from clickforge.operators.gaps import exposure_gaps_many
+    sets = [("g",), ("h",), ("g", "h")]
+    many = exposure_gaps_many(rows, sets, (1, 2), bucket_ms=200)
+    single = None
+    for ks in sets:
+        one = exposure_gaps(rows, ks, (1, 2), bucket_ms=200)
+        single = one if single is None else single.join(one, "id")
+    single = single.select(*many.columns)
+    assert many.exceptAll(single).count() == 0 and single.exceptAll(many).count() == 0
