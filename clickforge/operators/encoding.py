@@ -89,9 +89,9 @@ def apply_dictionaries(rows: DataFrame, columns: Sequence[str], dictionaries: Da
     long = rows.select(key, F.explode(entries).alias("__e")).select(
         key, F.col("__e.column_name").alias("column_name"), F.col("__e.value").alias("value"))
     coded = long.join(dictionaries, ["column_name", "value"], "left")
-    wide = coded.groupBy(key).agg(*[
-        F.coalesce(F.max(F.when(F.col("column_name") == c, F.col("code"))), F.lit(missing))
-        .cast("int").alias(c) for c in columns])
+    pivoted = coded.groupBy(key).pivot("column_name", list(columns)).agg(F.first("code"))
+    wide = pivoted.select(key, *[F.coalesce(F.col(f"`{c}`"), F.lit(missing)).cast("int").alias(c)
+                                 for c in columns])
     others = [c for c in rows.columns if c not in columns]
     return rows.select(*others).join(wide, key) if others != [key] else wide
 

@@ -142,13 +142,15 @@ def exposure_gaps_many(rows: DataFrame, key_sets: Sequence[Sequence[str]],
     long = rows.select("id", "ts", F.explode(F.array(*entries)).alias("__e")).select(
         "id", "ts", F.col("__e.ks").alias("__ks"), F.col("__e.gk").alias("__gk"))
     out = _gap_core(long, offsets, bucket_ms, ("id",))
-    aggs = []
+    # Pivot on the key-set number: each value lands in its slot, one aggregate per column.
+    generic = [f"__{d}{k}" for k in offsets for d in ("prev", "next")]
+    wide = out.groupBy("id").pivot("__ks", list(range(len(key_sets)))).agg(
+        *[F.first(g).alias(g) for g in generic])
+    renames = {}
     for i, ks in enumerate(key_sets):
         prefix = key_prefix(ks)
         for k in offsets:
             for d in ("prev", "next"):
-                aggs.append(F.max(F.when(F.col("__ks") == i, F.col(f"__{d}{k}")))
-                            .alias(f"{prefix}_{d}{k}_exposure_ts_gap"))
-    wide = out.groupBy("id").agg(*aggs)
+                renames[f"{prefix}_{d}{k}_exposure_ts_gap"] = F.col(f"`{i}___{d}{k}`")
     cols = [c for ks in key_sets for c in gap_columns(ks, offsets)]
-    return wide.select("id", *cols)
+    return wide.select("id", *[renames[c].alias(c) for c in cols])

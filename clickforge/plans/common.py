@@ -26,6 +26,26 @@ def clicks(spark: SparkSession, base_dir: str) -> DataFrame:
     return click_log(tables.train_rows(spark, base_dir))
 
 
+def materialise(frame: DataFrame) -> DataFrame:
+    """Write ``frame`` once under the checkpoint folder and read it back.
+
+    Used where one deduplicated input feeds several branches of a plan: each branch
+    would otherwise scan the logs and repeat the deduplication shuffle.
+    """
+    return frame.checkpoint(eager=True)
+
+
+def narrow_impressions(spark: SparkSession, base_dir: str, *columns: str) -> DataFrame:
+    """The deduplicated, stacked impressions with only ``columns``, materialised."""
+    rows = impressions_with_days(spark, base_dir)
+    return materialise(rows.select(*dict.fromkeys(columns)))
+
+
+def clicks_of(rows: DataFrame) -> DataFrame:
+    """The click log of a stacked impression table (its train rows)."""
+    return click_log(rows.where(F.col("split") == "train"))
+
+
 def stacked_impressions_sql() -> str:
     """Common SQL prefix: both logs stacked, an exact repeat counted once, with day."""
     return f"""impressions AS (

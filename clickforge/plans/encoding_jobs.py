@@ -10,7 +10,7 @@ from clickforge import config
 from clickforge.operators.encoding import (apply_dictionaries, apply_dictionary, count_encode,
                                            equal_width_histogram, first_seen_dictionaries,
                                            frequency_dictionary, value_order_dictionary)
-from clickforge.plans.common import impressions_with_days, stacked_impressions_sql
+from clickforge.plans.common import narrow_impressions, stacked_impressions_sql
 from clickforge.sources import tables
 
 CODE_COLUMNS = config.CATEGORY_COLUMNS
@@ -22,7 +22,7 @@ def with_split_order(rows: DataFrame) -> DataFrame:
 
 
 def category_codes_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = with_split_order(impressions_with_days(spark, base_dir)) \
+    rows = with_split_order(narrow_impressions(spark, base_dir, "id", "split", *CODE_COLUMNS)) \
         .select("id", "__split_order", *CODE_COLUMNS)
     dictionaries = first_seen_dictionaries(rows, CODE_COLUMNS, ["__split_order", "id"])
     return apply_dictionaries(rows, CODE_COLUMNS, dictionaries).select("id", *CODE_COLUMNS)
@@ -52,7 +52,7 @@ def category_code_histograms(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def value_count_encoding(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows = impressions_with_days(spark, base_dir).select("id", *CODE_COLUMNS)
+    rows = narrow_impressions(spark, base_dir, "id", *CODE_COLUMNS)
     return count_encode(rows, CODE_COLUMNS).select("id", *[f"{c}_count" for c in CODE_COLUMNS])
 
 

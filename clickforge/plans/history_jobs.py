@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from clickforge import config
 from clickforge.operators.gaps import exposure_gaps
 from clickforge.operators.history import prev_day_features
-from clickforge.plans.common import (SQL_CLICK_DAY, clicks, impressions_with_days,
+from clickforge.plans.common import (SQL_CLICK_DAY, clicks_of, narrow_impressions,
                                      stacked_impressions_sql)
 
+_HISTORY_INPUT = ("id", "split", "day", "ts", "timestamp", "target", "deviceid", "pos")
+
 
 def history_for(spark: SparkSession, base_dir: str, keys: Sequence[str]) -> DataFrame:
-    rows = impressions_with_days(spark, base_dir)
-    feats = prev_day_features(rows, clicks(spark, base_dir), keys, config.FIRST_DAY)
+    rows = narrow_impressions(spark, base_dir, *_HISTORY_INPUT, *keys)
+    feats = prev_day_features(rows, clicks_of(rows), keys, config.FIRST_DAY)
     prefix = "_".join(keys)
     return feats.select("id", f"{prefix}_prev_day_click_count", f"{prefix}_prev_day_count",
                         f"{prefix}_prev_day_ctr")
@@ -33,8 +35,8 @@ def pos_device_prev_day_history(spark: SparkSession, base_dir: str) -> DataFrame
 def device_ctr_and_gaps(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each impression: the device's smoothed click rate yesterday and the time since
     its last and until its next impression."""
-    rows = impressions_with_days(spark, base_dir)
-    hist = prev_day_features(rows, clicks(spark, base_dir), ("deviceid",), config.FIRST_DAY)
+    rows = narrow_impressions(spark, base_dir, *_HISTORY_INPUT)
+    hist = prev_day_features(rows, clicks_of(rows), ("deviceid",), config.FIRST_DAY)
     gaps = exposure_gaps(hist, ("deviceid",), offsets=(1,),
                          carry=("id", "deviceid_prev_day_ctr"))
     return gaps.select("id", "deviceid_prev_day_ctr", "deviceid_prev1_exposure_ts_gap",
