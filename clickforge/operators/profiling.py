@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clickforge.operators.quantiles import linear_quantile
 
 SPARK_TYPE_NAMES = {
     T.StringType: "string", T.IntegerType: "int", T.LongType: "long", T.DoubleType: "double",

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge import config
 from clickforge.functions.keys import with_location
 from clickforge.operators.clicks import click_log, train_day, with_time_parts
 from clickforge.sources import tables

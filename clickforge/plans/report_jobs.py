@@ -16,8 +16,8 @@ from clickforge.functions.apps import app_ids
 from clickforge.functions.stats import ratio
 from clickforge.operators.clicks import CLICK_LOG_COLUMNS, click_log
 from clickforge.operators.quantiles import nearest_rank_quantiles
-from clickforge.plans.common import (SQL_CLICK_DAY, SQL_LOCAL_DAY, impressions_with_days,
-                                     stacked_impressions_sql, train_with_days)
+from clickforge.plans.common import (SQL_CLICK_DAY, SQL_LOCAL_DAY, stacked_impressions_sql,
+                                     train_with_days)
 from clickforge.sources import tables
 
 def clicked() -> "F.Column":
