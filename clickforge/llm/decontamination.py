@@ -144,8 +144,10 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         edits, ends, counts = [], [], []
         for item, near, first in zip(*(batch.column(c).to_pylist() for c in ("words", "near", "first_word"))):
-            item = np.frombuffer(item, np.uint64)
-            fewest, end = edit_distance_within(item, np.frombuffer(near, np.uint64))
+            item, near = np.frombuffer(item, np.uint64), np.frombuffer(near, np.uint64)
+            fewest, end = int((~np.isin(item, near)).sum()), 0  # each word that isn't there is an edit
+            if fewest <= EDIT_SHARE * len(item):
+                fewest, end = edit_distance_within(item, near)
             edits.append(fewest)
             ends.append(first + end)
             counts.append(len(item))
