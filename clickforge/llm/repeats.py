@@ -197,24 +197,29 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     path = new_work_dir(spark, "pieces")
     docs.select("doc_id", "tie", "text").mapInArrow(
         _cut_pieces(known), "doc_id long, tie long, start long, key long, piece binary") \
-        .withColumn("content", F.xxhash64("piece")).write.parquet(path)
-    pieces = spark.read.parquet(path)
+        .select("*", F.xxhash64("piece").alias("content"), F.octet_length("piece").alias("size")) \
+        .write.option("compression", "zstd").parquet(f"{path}/all")
+    pieces = spark.read.parquet(f"{path}/all")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tie", "start")
-    first = pieces.groupBy("key", "content").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+    # The bytes ride along with the first place, so they are shuffled once, after combining.
+    pieces.groupBy("key", "content").agg(F.min(F.struct(place.alias("place"), "piece")).alias("f"), F.count(F.lit(1)).alias("n")) \
+        .select("key", "content", "n", "f.place", "f.piece").write.option("compression", "zstd").parquet(f"{path}/distinct")
+    first = spark.read.parquet(f"{path}/distinct")
     # A piece that has been seen before repeats as a whole.
-    later = (pieces.select("key", "content", "doc_id", "tie", "start", F.octet_length("piece").alias("size"))
-             .join(first.where("n > 1"), ["key", "content"]).where(place > F.col("first"))
+    later = (pieces.select("key", "content", "doc_id", "tie", "start", "size")
+             .join(first.where("n > 1").select("key", "content", "place"), ["key", "content"]).where(place > F.col("place"))
              .select("doc_id", "tie", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high")))
-    distinct = pieces.join(first.select("key", "content", "first"), ["key", "content"]).where(place == F.col("first")) \
-                     .select("key", "doc_id", "tie", "start", "piece").distinct()
-    per_key = first.groupBy("key").agg(F.count(F.lit(1)).alias("pieces"))
-    crowded = per_key.where(F.col("pieces") > CROWDED).select("key")
-    shared = (distinct.join(crowded, "key", "left_anti").repartition("key").sortWithinPartitions("key")
-              .mapInArrow(_shards, "doc_id long, tie long, low long, high long"))
+    distinct = first.select("key", "place.doc_id", "place.tie", "place.start", "piece")
+    crowded = first.groupBy("key").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > CROWDED).select("key").checkpoint()
+    if crowded.isEmpty():
+        few, many = distinct, distinct.limit(0)
+    else:
+        few, many = distinct.join(crowded, "key", "left_anti"), distinct.join(crowded, "key")
+    shared = few.repartition("key").sortWithinPartitions("key").mapInArrow(_shards, "doc_id long, tie long, low long, high long")
     # Too many pieces for one task: their strings are grouped by content over all tasks.
     starts = F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("piece") - LENGTH + 1),
                                       lambda i: F.substring(F.col("piece"), i, F.lit(LENGTH))))
-    strings = (distinct.join(crowded, "key").select("doc_id", "tie", "start", starts.alias("i", "string"))
+    strings = (many.select("doc_id", "tie", "start", starts.alias("i", "string"))
                .select("doc_id", "tie", (F.col("start") + F.col("i")).alias("start"), F.sha2("string", 256).alias("string")))
     firsts = strings.groupBy("string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     split = strings.join(firsts, "string").where(place > F.col("first")).select(
