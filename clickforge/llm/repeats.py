@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickforge.llm.common import table
@@ -38,11 +38,11 @@ def _least_grams(grams: np.ndarray) -> np.ndarray:
     return grams
 
 
-def _pieces(data: np.ndarray, offsets: np.ndarray, tied: bool = False) -> Iterator[tuple[np.ndarray, ...]]:
-    """(key, first start, last start + 1, text number) of the pieces, about a MB at a time.
+def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """(key, first start, last start + 1, text number, tied) of the pieces, about a MB at a time.
 
-    With ``tied``, the last column tells instead whether the least gram of a string in the
-    piece stands there twice, as it does where a piece repeats itself.
+    In a tied piece the least gram of a string stands twice, as it does where text repeats
+    itself within a piece.
     """
     ends = offsets[1:]
     room = CHUNK_BYTES - LENGTH
@@ -53,9 +53,8 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, tied: bool = False) -> Iterat
         # The low seven bits hold the place, from either side, to see whether the least is unique.
         grams = mix((total[GRAM:] - total[:-GRAM]) * _INVERSE[:len(part) - GRAM + 1]) & ~np.uint64(127)
         least = _least_grams(grams)
-        if tied:
-            place = np.arange(len(grams), dtype=np.uint64) & np.uint64(127)
-            twice = ((_least_grams(grams | place) + _least_grams(grams | (np.uint64(127) - place))) & np.uint64(127)) != 127
+        place = np.arange(len(grams), dtype=np.uint64) & np.uint64(127)
+        twice = ((_least_grams(grams | place) + _least_grams(grams | (np.uint64(127) - place))) & np.uint64(127)) != 127
         text = np.searchsorted(ends, np.arange(at, at + len(least), 64), "right")
         text = np.repeat(text, 64)[:len(least)]
         crossing = np.flatnonzero(ends[np.minimum(text, len(ends) - 1)] <= np.arange(at, at + len(least)))
@@ -67,9 +66,9 @@ def _pieces(data: np.ndarray, offsets: np.ndarray, tied: bool = False) -> Iterat
         last = np.append(first[1:], len(least))
         good = whole[first]
         first, last = first[good], last[good]
-        last_column = text[first] if not tied else np.logical_or.reduceat(np.append(twice, False), np.stack(
-            [first, last], axis=1).ravel())[::2] if len(first) else np.zeros(0, bool)
-        yield mix(least[first], 9), first + at, last + at, last_column
+        if len(first):
+            tied = np.logical_or.reduceat(np.append(twice, False), np.stack([first, last], axis=1).ravel())[::2]
+            yield mix(least[first], 9), first + at, last + at, text[first], tied
 
 
 def _keys(ranges: int):
@@ -77,7 +76,7 @@ def _keys(ranges: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in text_runs(batch.column("text")):
-                found = [np.concatenate([key, key[twice]]) for key, _, _, twice in _pieces(data, offsets, tied=True)]
+                found = [np.concatenate([key, key[tied]]) for key, _, _, _, tied in _pieces(data, offsets)]
                 keys = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
                 edges = np.searchsorted(keys, np.arange(ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1))
                 blobs = [keys[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(keys)))]
@@ -101,7 +100,7 @@ def _cut_pieces(known):
         for batch in batches:
             for row, data, offsets in text_runs(batch.column("text")):
                 raw = data.tobytes()
-                for key, first, last, text in _pieces(data, offsets):
+                for key, first, last, text, tied in _pieces(data, offsets):
                     slot = (key >> np.uint64(64 - KEY_BITS)).astype(np.int64)
                     hit = np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
                     key, first, last, text = key[hit], first[hit], last[hit], text[hit]
@@ -109,7 +108,8 @@ def _cut_pieces(known):
                     cut = [raw[a:b] for a, b in zip(first.tolist(), (last + LENGTH - 1).tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").take(at), batch.column("tie").take(at), pa.array(first - offsets[text]),
-                         pa.array(key.view(np.int64)), pa.array(cut, pa.binary())], ["doc_id", "tie", "start", "key", "piece"])
+                         pa.array(key.view(np.int64)), pa.array(tied[hit]), pa.array(cut, pa.binary())],
+                        ["doc_id", "tie", "start", "key", "tied", "piece"])
     return run
 
 
@@ -196,26 +196,28 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
 
     path = new_work_dir(spark, "pieces")
     docs.select("doc_id", "tie", "text").mapInArrow(
-        _cut_pieces(known), "doc_id long, tie long, start long, key long, piece binary") \
+        _cut_pieces(known), "doc_id long, tie long, start long, key long, tied boolean, piece binary") \
         .select("*", F.xxhash64("piece").alias("content"), F.octet_length("piece").alias("size")) \
         .write.option("compression", "zstd").parquet(f"{path}/all")
     pieces = spark.read.parquet(f"{path}/all")
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tie", "start")
     # The bytes ride along with the first place, so they are shuffled once, after combining.
-    pieces.groupBy("key", "content").agg(F.min(F.struct(place.alias("place"), "piece")).alias("f"), F.count(F.lit(1)).alias("n")) \
-        .select("key", "content", "n", "f.place", "f.piece").write.option("compression", "zstd").parquet(f"{path}/distinct")
+    pieces.groupBy("key", "content").agg(F.min(F.struct(place.alias("place"), "tied", "piece")).alias("f"), F.count(F.lit(1)).alias("n")) \
+        .select("key", "content", "n", "f.place", "f.tied", "f.piece").write.option("compression", "zstd").parquet(f"{path}/distinct")
     first = spark.read.parquet(f"{path}/distinct")
     # A piece that has been seen before repeats as a whole.
     later = (pieces.select("key", "content", "doc_id", "tie", "start", "size")
              .join(first.where("n > 1").select("key", "content", "place"), ["key", "content"]).where(place > F.col("place"))
              .select("doc_id", "tie", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high")))
-    distinct = first.select("key", "place.doc_id", "place.tie", "place.start", "piece")
+    distinct = first.select("key", "tied", "place.doc_id", "place.tie", "place.start", "piece")
     crowded = first.groupBy("key").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > CROWDED).select("key").checkpoint()
     if crowded.isEmpty():
         few, many = distinct, distinct.limit(0)
     else:
         few, many = distinct.join(crowded, "key", "left_anti"), distinct.join(crowded, "key")
-    shared = few.repartition("key").sortWithinPartitions("key").mapInArrow(_shards, "doc_id long, tie long, low long, high long")
+    # A piece alone under its key shares no string with others, only with itself if it is tied.
+    company = F.count(F.lit(1)).over(Window.partitionBy("key"))
+    shared = few.withColumn("company", company).where("company > 1 or tied").drop("company", "tied").mapInArrow(_shards, "doc_id long, tie long, low long, high long")
     # Too many pieces for one task: their strings are grouped by content over all tasks.
     starts = F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("piece") - LENGTH + 1),
                                       lambda i: F.substring(F.col("piece"), i, F.lit(LENGTH))))
