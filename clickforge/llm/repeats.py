@@ -6,29 +6,31 @@ id, or earlier in the same one. What counts is the input, not what is left of it
 Equal strings must meet in one shard. So each start of a 100-byte string gets a key, the
 least hash among the 37-byte strings inside, which depends on these 100 bytes alone.
 Neighbouring starts mostly share a key, and the text under them makes a piece. A first scan
-finds the keys that occur more than once; a second one cuts the pieces under those. Equal
-pieces are merged to their first place before they are dealt out, so copies of a document
-cost no more than one. Each shard's suffix array then finds the strings that pieces share.
+finds the keys that occur more than once; a second one cuts the pieces under those and
+deals them out by key. In a task they arrive sorted, so copies of a piece stream past and
+only the first is held. Each shard's suffix array then finds the strings that different
+pieces share. Under keys with very many pieces, each string is dealt out on its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.llm.common import table
 from clickforge.llm.suffixes import earlier_repeat, suffix_array
 from clickforge.llm.words import _INVERSE, _POWER, CHUNK_BYTES, mix, text_runs
-from clickforge.session import new_work_dir
 
 LENGTH, GRAM = 100, 37   # the 64 grams of a string are halved six times to their least hash
 KEY_BITS = 27            # of the table of repeated keys: 16 MB whatever the input
 SHARD_BYTES = 4 << 20
-CROWDED = 20_000         # pieces of one key from which its strings are grouped one by one
+CROWDED = 20_000         # pieces of one key from which its strings are dealt out one by one
 
 
 def _least_grams(grams: np.ndarray) -> np.ndarray:
@@ -90,11 +92,14 @@ def _repeated_bits(ranges: int):
         twice = keys[1:][keys[1:] == keys[:-1]]
         bits = np.zeros((1 << KEY_BITS) // ranges, bool)
         bits[(twice >> np.uint64(64 - KEY_BITS)).astype(np.int64) % len(bits)] = True
-        return pa.table({"range": group.column("range").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary())})
+        names, times = np.unique(twice, return_counts=True)
+        return pa.table({"range": group.column("range").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()),
+                         "crowded": pa.array([names[times >= CROWDED].tobytes()], pa.binary())})
     return run
 
 
-def _cut_pieces(known):
+def _cut_pieces(known, crowded):
+    """The pieces under repeated keys; those of crowded keys as single strings, keyed by content."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bits = np.frombuffer(known.value, np.uint8)
         for batch in batches:
@@ -102,20 +107,26 @@ def _cut_pieces(known):
                 raw = data.tobytes()
                 for key, first, last, text, tied in _pieces(data, offsets):
                     slot = (key >> np.uint64(64 - KEY_BITS)).astype(np.int64)
-                    hit = np.flatnonzero(bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1)
-                    key, first, last, text = key[hit], first[hit], last[hit], text[hit]
+                    hit = bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 > 0
+                    single = hit & np.isin(key, crowded.value)
+                    whole, sizes = np.flatnonzero(hit & ~single), (last - first)[single]
+                    starts = np.repeat(first[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                    own = [int.from_bytes(blake2b(raw[a:a + LENGTH], digest_size=8).digest(), "little", signed=True) for a in starts.tolist()]
+                    low = np.concatenate([first[whole], starts])
+                    high = np.concatenate([last[whole], starts + 1]) + LENGTH - 1
+                    text = np.concatenate([text[whole], np.repeat(text[single], sizes)])
                     at = pa.array(text + row)
-                    cut = [raw[a:b] for a, b in zip(first.tolist(), (last + LENGTH - 1).tolist())]
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column("doc_id").take(at), batch.column("tie").take(at), pa.array(first - offsets[text]),
-                         pa.array(key.view(np.int64)), pa.array(tied[hit]), pa.array(cut, pa.binary())],
+                        [batch.column("doc_id").take(at), batch.column("tie").take(at), pa.array(low - offsets[text]),
+                         pa.array(np.concatenate([key[whole].view(np.int64), np.array(own, np.int64)])),
+                         pa.array(np.concatenate([tied[whole], np.zeros(len(starts), bool)])),
+                         pa.array([raw[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
                         ["doc_id", "tie", "start", "key", "tied", "piece"])
     return run
 
 
-def _shard_repeats(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
+def _shard_repeats(shard: pa.Table) -> pa.RecordBatch:
     """Runs of starts whose string also starts earlier in another place of the shard."""
-    shard = pa.Table.from_batches(rows).combine_chunks()
     ids = shard["doc_id"].fill_null(0).to_numpy()
     none, tie, start = shard["doc_id"].is_null().to_numpy(), shard["tie"].to_numpy(), shard["start"].to_numpy()
     order = np.lexsort((tie, ids, none))
@@ -143,23 +154,46 @@ def _shard_repeats(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cuts pieces that arrive by key into shards between keys."""
-    held, size = [], 0
+    """Repeated ranges of pieces that arrive sorted by key, content and place.
+
+    A piece equal to the one before repeats as a whole. Only first ones are held, and only
+    under keys with several contents or in tied pieces can they repeat in part.
+    """
+    held, size, last = [], 0, None
     for batch in batches:
-        keys = batch.column("key").to_numpy()
-        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
+        key, piece = batch.column("key").to_numpy(), batch.column("piece")
+        same = np.zeros(len(key), bool)
+        same[1:] = (key[1:] == key[:-1]) & pc.equal(piece[1:], piece[:-1]).to_numpy(zero_copy_only=False)
+        same[:1] = last == (key[0], piece[0].as_py())
+        last = key[-1], piece[-1].as_py()
+        again = batch.filter(pa.array(same))
+        low = again.column("start").to_numpy()
+        yield pa.RecordBatch.from_arrays([again.column("doc_id"), again.column("tie"), pa.array(low),
+                                          pa.array(low + pc.binary_length(again.column("piece")).to_numpy())], ["doc_id", "tie", "low", "high"])
+        new = batch.filter(pa.array(~same))
+        if not len(new):
+            continue
+        key = new.column("key").to_numpy()
         begin = 0
-        for a, b in zip(cuts[:-1], cuts[1:]):
-            same = a > 0 or not held or held[-1].column("key")[-1].as_py() != keys[a]
-            if size > SHARD_BYTES and same:
-                if a > begin:
-                    held.append(batch.slice(begin, a - begin))
-                yield _shard_repeats(held)
-                held, size, begin = [], 0, a
-            size += batch.slice(a, b - a).column("piece").nbytes if b - a > 64 else 130 * (b - a)
-        held.append(batch.slice(begin))
-    if held and sum(map(len, held)):
-        yield _shard_repeats(held)
+        if size > SHARD_BYTES:  # cut where a new key starts
+            fresh = np.flatnonzero(np.concatenate([[held[-1].column("key")[-1].as_py() != key[0]], np.diff(key) != 0]))
+            if len(fresh):
+                begin = int(fresh[0])
+                yield from _with_company([*held, new.slice(0, begin)])
+                held, size = [], 0
+        held.append(new.slice(begin))
+        size += held[-1].nbytes
+    if held:
+        yield from _with_company(held)
+
+
+def _with_company(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    shard = pa.Table.from_batches(rows)
+    key = shard["key"].to_numpy()
+    near = np.concatenate([[False], key[1:] == key[:-1], [False]])
+    shard = shard.filter(pa.array(near[1:] | near[:-1] | shard["tied"].to_numpy()))
+    if len(shard):
+        yield _shard_repeats(shard.combine_chunks())
 
 
 def _without(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -188,45 +222,18 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 << min(20, max(6, (size >> 28).bit_length()))
     blobs = docs.select("text").mapInArrow(_keys(ranges), "range long, keys binary")
-    found = blobs.groupBy("range").applyInArrow(_repeated_bits(ranges), "range long, bits binary").collect()
+    found = blobs.groupBy("range").applyInArrow(_repeated_bits(ranges), "range long, bits binary, crowded binary").collect()
     bits = np.zeros((ranges, (1 << KEY_BITS) // ranges // 8), np.uint8)
     for r in found:
         bits[r["range"]] = np.frombuffer(r.bits, np.uint8)
     known = spark.sparkContext.broadcast(bits.tobytes())
 
-    path = new_work_dir(spark, "pieces")
-    docs.select("doc_id", "tie", "text").mapInArrow(
-        _cut_pieces(known), "doc_id long, tie long, start long, key long, tied boolean, piece binary") \
-        .select("*", F.xxhash64("piece").alias("content"), F.octet_length("piece").alias("size")) \
-        .write.option("compression", "zstd").parquet(f"{path}/all")
-    pieces = spark.read.parquet(f"{path}/all")
-    place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "tie", "start")
-    # The bytes ride along with the first place, so they are shuffled once, after combining.
-    pieces.groupBy("key", "content").agg(F.min(F.struct(place.alias("place"), "tied", "piece")).alias("f"), F.count(F.lit(1)).alias("n")) \
-        .select("key", "content", "n", "f.place", "f.tied", "f.piece").write.option("compression", "zstd").parquet(f"{path}/distinct")
-    first = spark.read.parquet(f"{path}/distinct")
-    # A piece that has been seen before repeats as a whole.
-    later = (pieces.select("key", "content", "doc_id", "tie", "start", "size")
-             .join(first.where("n > 1").select("key", "content", "place"), ["key", "content"]).where(place > F.col("place"))
-             .select("doc_id", "tie", F.col("start").alias("low"), (F.col("start") + F.col("size")).alias("high")))
-    distinct = first.select("key", "tied", "place.doc_id", "place.tie", "place.start", "piece")
-    crowded = first.groupBy("key").agg(F.count(F.lit(1)).alias("pieces")).where(F.col("pieces") > CROWDED).select("key").checkpoint()
-    if crowded.isEmpty():
-        few, many = distinct, distinct.limit(0)
-    else:
-        few, many = distinct.join(crowded, "key", "left_anti"), distinct.join(crowded, "key")
-    # A piece alone under its key shares no string with others, only with itself if it is tied.
-    company = F.count(F.lit(1)).over(Window.partitionBy("key"))
-    shared = few.withColumn("company", company).where("company > 1 or tied").drop("company", "tied").mapInArrow(_shards, "doc_id long, tie long, low long, high long")
-    # Too many pieces for one task: their strings are grouped by content over all tasks.
-    starts = F.posexplode(F.transform(F.sequence(F.lit(1), F.octet_length("piece") - LENGTH + 1),
-                                      lambda i: F.substring(F.col("piece"), i, F.lit(LENGTH))))
-    strings = (many.select("doc_id", "tie", "start", starts.alias("i", "string"))
-               .select("doc_id", "tie", (F.col("start") + F.col("i")).alias("start"), F.sha2("string", 256).alias("string")))
-    firsts = strings.groupBy("string").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    split = strings.join(firsts, "string").where(place > F.col("first")).select(
-        "doc_id", "tie", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high"))
-    return later.union(shared).union(split)
+    # Few by nature: each stands for CROWDED pieces of the input.
+    crowded = spark.sparkContext.broadcast(np.frombuffer(b"".join(r.crowded for r in found), np.uint64))
+    pieces = docs.select("doc_id", "tie", "text").mapInArrow(
+        _cut_pieces(known, crowded), "doc_id long, tie long, start long, key long, tied boolean, piece binary")
+    order = ["key", "piece", F.col("doc_id").isNull(), "doc_id", "tie", "start"]
+    return pieces.repartition("key").sortWithinPartitions(*order).mapInArrow(_shards, "doc_id long, tie long, low long, high long")
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
