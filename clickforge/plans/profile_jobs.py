@@ -30,7 +30,7 @@ def category_value_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out
+    return out.orderBy("source", F.desc("rows"), "value")
 
 
 def device_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,12 +112,12 @@ def first_rows_preview(spark: SparkSession, base_dir: str, n: int = 5) -> DataFr
 
 
 def _mean(frame: DataFrame, c: str):
-    """Mean without rounding drift: integral sums are exact longs, divided once."""
+    """Mean without rounding drift: integral sums are exact decimals, divided once."""
     from pyspark.sql.types import DoubleType, FloatType
     dtype = frame.schema[c].dataType
     if isinstance(dtype, (DoubleType, FloatType)):
         return F.avg(c).cast("double")
-    return F.try_divide(F.sum(c).cast("double"), F.count(c).cast("double"))
+    return F.try_divide(F.sum(F.col(c).cast("decimal(20,0)")).cast("double"), F.count(c).cast("double"))
 
 
 def column_min_max_mean(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -30,7 +30,8 @@ def validate_impressions(train: DataFrame, test: DataFrame) -> tuple[DataFrame,
              .when((F.col("split") == "train") & (F.col("target").isNull() | ~F.col("target").isin(0, 1)),
                    "target not 0 or 1"))
     # Per id: how many distinct rows and how many splits. Grouping on id is balanced.
-    row_hash = F.xxhash64(*[F.col(c) for c in STACKED_COLUMNS])
+    # The hash skips nulls, so which columns are null goes in as well.
+    row_hash = F.xxhash64(*STACKED_COLUMNS, *[F.col(c).isNull() for c in STACKED_COLUMNS])
     per_id = Window.partitionBy("id")
     checked = stacked.withColumns({
         "__basic": basic,

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 
 def with_ordinal(template: DataFrame, name: str = "__ord") -> DataFrame:
-    """Tag rows with increasing ids in stored order (partition, then position)."""
-    return template.withColumn(name, F.monotonically_increasing_id())
+    """Tag rows of a table read from Parquet with their file and position, in stored order."""
+    return template.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(name))
 
 
 def fill_template(template: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:

@@ -52,7 +52,7 @@ def new_rows_of_batch(batch: DataFrame, accepted_dir: str, batch_id: int) -> tup
              .when((F.col("split") == "train") & (F.col("target").isNull() | ~F.col("target").isin(0, 1)),
                    "target not 0 or 1"))
     per_id = Window.partitionBy("id")
-    row_hash = F.xxhash64(*[F.col(c) for c in _ROW_HASH_COLUMNS])
+    row_hash = F.xxhash64(*_ROW_HASH_COLUMNS, *[F.col(c).isNull() for c in _ROW_HASH_COLUMNS])
     checked = stacked.withColumns({
         "__hash": row_hash, "__basic": basic,
         "__variants": F.size(F.collect_set(row_hash).over(per_id)),
@@ -75,7 +75,7 @@ def new_rows_of_batch(batch: DataFrame, accepted_dir: str, batch_id: int) -> tup
 
 
 def with_hash(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("__hash", F.xxhash64(*[F.col(c) for c in _ROW_HASH_COLUMNS]))
+    return frame.withColumn("__hash", F.xxhash64(*_ROW_HASH_COLUMNS, *[F.col(c).isNull() for c in _ROW_HASH_COLUMNS]))
 
 
 def _ingest_handler(out_dir: str, extra=None):
