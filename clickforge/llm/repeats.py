@@ -160,13 +160,16 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     under keys with several contents or in tied pieces can they repeat in part.
     """
     held, size, last = [], 0, None
-    for batch in batches:
+    for batch in filter(len, batches):
         key, piece = batch.column("key").to_numpy(), batch.column("piece")
-        same = np.zeros(len(key), bool)
+        place = np.stack([batch.column("doc_id").fill_null(-1).to_numpy(), batch.column("tie").to_numpy(), batch.column("start").to_numpy()])
+        same, copied = np.zeros(len(key), bool), np.zeros(len(key), bool)
         same[1:] = (key[1:] == key[:-1]) & pc.equal(piece[1:], piece[:-1]).to_numpy(zero_copy_only=False)
-        same[:1] = last == (key[0], piece[0].as_py())
-        last = key[-1], piece[-1].as_py()
-        again = batch.filter(pa.array(same))
+        copied[1:] = same[1:] & (place[:, 1:] == place[:, :-1]).all(axis=0)  # from a repeated row: no new place
+        if last and last[:2] == (key[0], piece[0].as_py()):
+            same[0], copied[0] = True, last[2] == place[:, 0].tolist()
+        last = key[-1], piece[-1].as_py(), place[:, -1].tolist()
+        again = batch.filter(pa.array(same & ~copied))
         low = again.column("start").to_numpy()
         yield pa.RecordBatch.from_arrays([again.column("doc_id"), again.column("tie"), pa.array(low),
                                           pa.array(low + pc.binary_length(again.column("piece")).to_numpy())], ["doc_id", "tie", "low", "high"])

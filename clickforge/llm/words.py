@@ -134,7 +134,8 @@ def shingles(words: Words, size: int = 5) -> tuple[np.ndarray, np.ndarray]:
     count = np.diff(words.first)
     total = np.zeros(len(words.hash) + size, np.uint64)
     for k in range(size):  # the word's place in the shingle salts its hash
-        total[:len(words.hash)] += np.append(words.hash[k:], np.zeros(k, np.uint64)) * _POWER[k + 1]
+        later = words.hash[k:]
+        total[:len(later)] += later * _POWER[k + 1]
     keep = np.zeros(len(words.hash), bool)
     marks = np.zeros(len(words.hash) + 1, np.int64)
     full = count >= size
