@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -36,21 +37,19 @@ class ModelRun:
     rounds_trained: int
     curve: DataFrame          # (round, auc, best) up to best + patience
     test_scores: DataFrame    # (id, probability)
-    importance: DataFrame     # (feature, importance)
+    importance: DataFrame     # (feature, validation_splits, refit_splits, importance)
 
 
 def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
                  params: boosting.BoostParams, valid_day) -> ModelRun:
     work = new_work_dir(spark, "click_model")
-    names = feature_columns(cfg)
-    feats = click_feature_matrix(spark, base_dir, cfg)
-    pooled = boosting.pool_categories(feats, cfg.code_columns, params.max_bins)
-    data = boosting.assemble(pooled.withColumn("label", F.col("target").cast("double")), names,
-                             set(cfg.code_columns), params.max_bins)
-    data = data.select("id", "split", "day", "label", "features").checkpoint(eager=True)
-    labelled = data.where(F.col("split") == "train")
-    fit_rows = labelled.where(F.col("day") < F.lit(valid_day))
-    valid = labelled.where(F.col("day") == F.lit(valid_day)).select("id", "label", "features")
+    names, codes = feature_columns(cfg), list(cfg.code_columns)
+    feats = click_feature_matrix(spark, base_dir, cfg).withColumn("label", F.col("target").cast("double")).checkpoint()
+    rates = boosting.category_rates(feats.select("id", "day", "label", *codes), codes, valid_day, params.rate_strength)
+    data = feats.drop(*codes).join(rates, "id").checkpoint()
+    in_train = F.col("split") == "train"
+    fit_rows = boosting.assemble(data.where(in_train & (F.col("day") < F.lit(valid_day))), names)
+    valid = boosting.assemble(data.where(in_train & (F.col("day") == F.lit(valid_day))), names)
 
     rounds = min(params.first_rounds, params.max_rounds)
     while True:
@@ -58,7 +57,7 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
         nodes = boosting.tree_nodes(spark, model, os.path.join(work, f"valid_model_{rounds}")).cache()
         values = boosting.leaf_values(nodes, model.treeWeights)
         margins = boosting.margins_by_round(model, valid, values).checkpoint(eager=True)
-        curve = boosting.auc_curve(margins).checkpoint(eager=True)
+        curve = boosting.auc_curve(margins)
         best = curve.where("best").first()
         best_round = int(best["round"]) if best is not None else 1
         if best_round + params.patience <= rounds or rounds >= params.max_rounds:
@@ -67,21 +66,21 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
     last = min(best_round + params.patience, rounds)
     curve = curve.where(F.col("round") <= last)
 
-    scored = margins.where(F.col("round") == best_round).select(
-        "id", "label", boosting.probability().alias("score"))
+    scored = margins.select("id", "label", boosting.probability(F.get("margins", F.lit(best_round - 1))).alias("score"))
     tuned = best_threshold(threshold_curve(scored)).first()
 
-    refit = boosting.fit(labelled, best_round, params)
+    # The second model sees all labelled days, so its category rates count them all.
+    final = data.drop(*codes).withColumnsRenamed({f"{c}_all": c for c in codes})
+    refit = boosting.fit(boosting.assemble(final.where(in_train), names), best_round, params)
     refit_nodes = boosting.tree_nodes(spark, refit, os.path.join(work, "refit_model"))
-    test = data.where(F.col("split") == "test").select("id", "features")
-    from pyspark.ml.functions import vector_to_array
+    test = boosting.assemble(final.where(~in_train), names, keep=("id",))
     test_scores = refit.transform(test).select(
         "id", vector_to_array("probability")[1].alias("probability")).checkpoint(eager=True)
 
-    imp_valid = boosting.split_counts(nodes, names, best_round).withColumnRenamed("splits", "a")
-    imp_refit = boosting.split_counts(refit_nodes, names).withColumnRenamed("splits", "b")
-    importance = imp_valid.join(imp_refit, "feature").select(
-        "feature", ((F.col("a") + F.col("b")) / 2).alias("importance")).checkpoint(eager=True)
+    validated = boosting.split_counts(nodes, names, best_round).withColumnRenamed("splits", "validation_splits")
+    refitted = boosting.split_counts(refit_nodes, names).withColumnRenamed("splits", "refit_splits")
+    importance = validated.join(refitted, "feature").withColumn(
+        "importance", (F.col("validation_splits") + F.col("refit_splits")) / 2).checkpoint(eager=True)
     return ModelRun(best_round, float(best["auc"]) if best is not None else float("nan"),
                     float(tuned["threshold"]), float(tuned["f1"]), float(tuned["positive_rate"]),
                     rounds, curve, test_scores, importance)
@@ -90,8 +89,9 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
 def click_model_run(spark: SparkSession, base_dir: str, cfg: FeatureConfig = FULL,
                     params: boosting.BoostParams = boosting.BoostParams(),
                     valid_day=config.VALIDATION_DAY) -> ModelRun:
-    """The model run for these inputs and settings, trained once per session."""
-    key = (checkpoint_root(spark), os.path.abspath(base_dir), cfg, params, valid_day)
+    """The model run for these input files and settings, trained once per session."""
+    key = (checkpoint_root(spark), tables.stored_files(spark, base_dir, "train_impressions", "test_impressions"),
+           cfg, params, valid_day)
     return run_cache(key, lambda: train_click_model(spark, base_dir, cfg, params, valid_day))
 
 
@@ -110,10 +110,11 @@ def click_prediction_run(spark: SparkSession, base_dir: str, out_dir: str | None
     run = click_model_run(spark, base_dir)
     template = tables.read_table(spark, base_dir, "submission_template")
     target = out_dir or new_work_dir(spark, "click_predictions")
+    run.importance.write.option("header", True).csv(os.path.join(target, "feature_importances"))
     return write_prediction_files(template, run.test_scores, run.threshold, run.auc, run.f1, target)
 
 
 def feature_importance_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
-    imp = click_model_run(spark, base_dir).importance
+    imp = click_model_run(spark, base_dir).importance.select("feature", "importance")
     # One row per feature: a bounded table, ranked in one window.
     return imp.withColumn("rank", F.rank().over(Window.orderBy(F.desc("importance"))).cast("int"))

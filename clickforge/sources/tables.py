@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.sources import schemas
@@ -30,6 +30,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parque
     return frame.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def stored_files(spark: SparkSession, base_dir: str, *names: str) -> frozenset:
+    """Path, size and time of the tables' files: equal as long as no file changes."""
+    facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
+    return frozenset(tuple(r) for n in names
+                     for r in spark.read.parquet(table_path(base_dir, n)).select(*facts).distinct().collect())
+
+
 def dedupe_by_id(frame: DataFrame) -> DataFrame:
     """Keep one row per id. Rows that share an id are exact copies (repeated deliveries).
 
@@ -60,7 +67,3 @@ def stack_splits(train: DataFrame, test: DataFrame) -> DataFrame:
 def impressions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Both logs stacked, one row per impression."""
     return stack_splits(train_rows(spark, base_dir), test_rows(spark, base_dir))
-
-
-def is_train(split_col: str = "split") -> Column:
-    return F.col(split_col) == F.lit("train")

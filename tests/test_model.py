@@ -3,11 +3,16 @@ outputs. The full feature set is exercised by the entry-point checks."""
 
 from __future__ import annotations
 
+import datetime
 import os
+import random
 import tempfile
 
+import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from clickforge.operators import boosting
 from clickforge.operators.boosting import BoostParams
 from clickforge.plans.feature_jobs import FeatureConfig, click_feature_matrix, feature_columns
 from clickforge.plans.model_jobs import train_click_model
@@ -17,7 +22,7 @@ from clickforge.sources.sinks import write_prediction_files
 SMALL = FeatureConfig(
     history_key_sets=(("deviceid",),), gap_key_sets=(("deviceid",), ("pos", "deviceid")),
     cross_columns=("deviceid", "newsid"), embedding_pairs=(("deviceid", "newsid"),),
-    w2v={"max_iter": 3})
+    w2v=(("max_iter", 3),))
 PARAMS = BoostParams(max_depth=3, first_rounds=12, patience=5, max_rounds=60)
 
 
@@ -30,7 +35,7 @@ def test_feature_matrix_shape(spark, sf001):
 
 
 def test_model_run(spark, sf001):
-    run = train_click_model(spark, sf001, SMALL, PARAMS, valid_day=__import__("datetime").date(2025, 3, 10))
+    run = train_click_model(spark, sf001, SMALL, PARAMS, valid_day=datetime.date(2025, 3, 10))
     curve = run.curve.orderBy("round").toPandas()
     assert list(curve["round"]) == list(range(1, len(curve) + 1))
     assert len(curve) == min(run.best_round + PARAMS.patience, run.rounds_trained)
@@ -54,3 +59,32 @@ def test_model_run(spark, sf001):
     assert back.count() == template.count()
     mean_decision = written.agg(F.avg("decision")).first()[0]
     assert abs(mean_decision - run.positive_rate) < 0.25
+
+
+def test_category_rates_leave_out_own_day(spark):
+    # 200 values with two impressions each: one is always clicked, the other never.
+    rows, n = [], 0
+    for value in range(200):
+        for day in (1, 2, 3):
+            rows.append((n, day, float(value % 2) if day < 3 else None, value))
+            n += 1
+    rates = boosting.category_rates(spark.createDataFrame(rows, "id long, day int, label double, c int"), ["c"], 2, 1.0)
+    got = {r.id: r for r in rates.collect()}
+    for i, day, _, value in rows:
+        seen = 0 if day == 1 else 1                                # days before day 2, the own one left out
+        prior = 0.5 if seen else 0.0
+        assert got[i].c == pytest.approx((value % 2 * seen + prior) / (seen + 1))
+        all_days = 2 if day == 3 else 1
+        assert got[i].c_all == pytest.approx((value % 2 * all_days + 0.5) / (all_days + 1))
+
+
+def test_margins_equal_the_models_scores(spark):
+    rng = random.Random(1)
+    rows = [(i, float(rng.random() < (i % 7) / 7), float(i % 7), rng.random()) for i in range(500)]
+    data = boosting.assemble(spark.createDataFrame(rows, "id long, label double, a double, b double"), ["a", "b"])
+    model = boosting.fit(data, 70, BoostParams(max_depth=2))
+    nodes = boosting.tree_nodes(spark, model, tempfile.mkdtemp(prefix="model-") + "/m")
+    margins = boosting.margins_by_round(model, data, boosting.leaf_values(nodes, model.treeWeights))
+    own = model.transform(data).select("id", vector_to_array("probability")[1].alias("p"))
+    for r in margins.join(own, "id").select("margins", "p", boosting.probability(F.element_at("margins", -1)).alias("q")).collect():
+        assert len(r.margins) == 70 and r.q == pytest.approx(r.p, abs=1e-12)
