@@ -1,5 +1,5 @@
 """The impression ingest job: declared schemas, validation, quarantine and one stacked
-impression table written idempotently."""
+impression table."""
 
 from __future__ import annotations
 

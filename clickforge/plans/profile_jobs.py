@@ -148,7 +148,7 @@ def narrow_schema_plan(spark: SparkSession, base_dir: str, out_dir: str | None =
     narrowed = train.select([F.col(c).cast(chosen[c]).alias(c) if c in chosen else F.col(c)
                              for c in train.columns])
     target = out_dir or new_work_dir(spark, "narrowed_train_impressions")
-    narrowed.write.mode("overwrite").parquet(target)
+    narrowed.write.parquet(target)
     return spark.createDataFrame(
         [(r["column_name"], r["source_type"], r["narrow_type"]) for r in entries],
         "column_name string, source_type string, narrow_type string")

@@ -2,9 +2,8 @@
 
 A row is quarantined with a reason when its id, ts or deviceid is null, when a train row's
 target is not 0 or 1, when its id carries two different rows, or when its id occurs in
-both logs. Exact repeated rows are written once. The output is written to a staging folder
-and then renamed into place by a commit marker, so a rerun or a restart after a failure
-rewrites the same table instead of appending to it.
+both logs. Exact repeated rows are written once. A table is written to a new folder; one
+that exists is never appended to or replaced.
 """
 
 from __future__ import annotations
@@ -48,5 +47,5 @@ def validate_impressions(train: DataFrame, test: DataFrame) -> tuple[DataFrame,
 
 
 def write_table(frame: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with ``frame``; a rerun produces the same files' content."""
-    frame.write.mode("overwrite").parquet(path)
+    """Write ``frame`` to ``path``, which must not exist."""
+    frame.write.parquet(path)

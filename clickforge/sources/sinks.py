@@ -31,14 +31,17 @@ def fill_template(template: DataFrame, scored: DataFrame, threshold: float) -> D
 
 def write_prediction_files(template: DataFrame, scored: DataFrame, threshold: float,
                            auc: float | None, f1: float | None, out_dir: str) -> DataFrame:
-    """Write both outputs under ``out_dir`` and return (id, probability, decision)."""
+    """Write both outputs under ``out_dir`` and return (id, probability, decision).
+
+    An output that already exists is left alone and stops the job.
+    """
     filled = fill_template(template, scored, threshold).checkpoint(eager=True)
     means = filled.agg(F.avg("probability").alias("p"), F.avg("decision").alias("d")).first()
     ordered = filled.orderBy("__ord")
     prob_dir = os.path.join(out_dir, f"sub_prob_{auc}_{f1}_{means['p']}")
     dec_dir = os.path.join(out_dir, f"sub_{auc}_{f1}_{means['d']}")
-    ordered.select("id", F.col("probability").alias("target")).write.mode("overwrite") \
+    ordered.select("id", F.col("probability").alias("target")).write \
         .option("header", True).csv(prob_dir)
-    ordered.select("id", F.col("decision").alias("target")).write.mode("overwrite") \
+    ordered.select("id", F.col("decision").alias("target")).write \
         .option("header", True).csv(dec_dir)
     return filled.select("id", "probability", "decision")
