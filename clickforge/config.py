@@ -27,7 +27,7 @@ CATEGORY_COLUMNS = (
 # Key sets of the previous-day history features.
 HISTORY_KEY_SETS = (("deviceid",), ("pos", "deviceid"))
 
-# Key sets of the exposure-gap features, grouped by a key they can share a shuffle on.
+# Key sets of the exposure-gap features.
 GAP_KEY_SETS = (
     ("deviceid",), ("newsid",), ("lng_lat",),
     ("pos", "deviceid"), ("pos", "newsid"), ("pos", "lng_lat"), ("pos", "device_vendor"),

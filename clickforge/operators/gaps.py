@@ -12,13 +12,13 @@ and a next gap is 0 when more than k impressions share the time. Next gaps look
 they suit offline scoring only.
 
 Plan. A plain window partitioned by the key puts a hot key (a bot device, a position and
-vendor pair) into one task. Here the window partition is (key, time bucket): a bucket holds
-at most ``bucket_ms`` distinct milliseconds of one key, so no task grows with the size of a
-group. Offsets that run past a bucket's edge are answered from a halo: the last K times
-before the bucket and the first K after it, gathered from the neighbouring non-empty
-buckets with a small window over buckets (one row per key and bucket). The result needs no
-join on the fact table's own keys; the halo joins back on (key, bucket), on which the rows
-are already partitioned.
+vendor pair) into one task. Here impressions are first counted per (key, time), since those
+that share both share their gaps, and no gap looks past K + 1 copies of a time. Windows run
+over (key, time bucket), so one holds at most ``bucket_ms`` times, K + 1 entries each,
+whatever the traffic. Offsets that run past a bucket's edge are answered from a halo: the
+last K times before the bucket and the first K after it, gathered from the neighbouring
+non-empty buckets with a small window over buckets (one row per key and bucket). The gaps
+of a (key, time) are then joined to its impressions.
 """
 
 from __future__ import annotations
@@ -47,39 +47,23 @@ def _gap_core(long: DataFrame, offsets: Sequence[int], bucket_ms: int,
     Returns carry..., __ks and generic columns __prev{k} / __next{k}.
     """
     kmax = max(offsets)
-    base = long.withColumn("__b", F.floor(F.col("ts") / F.lit(bucket_ms)))
     part = ["__ks", "__gk", "__b"]
+    counts = long.where(F.col("ts").isNotNull()).groupBy("__ks", "__gk", "ts").agg(F.count(F.lit(1)).alias("__c"))
+    entries = counts.select("__ks", "__gk", F.floor(F.col("ts") / F.lit(bucket_ms)).alias("__b"), "ts", F.explode(
+        F.sequence(F.lit(1), F.least("__c", F.lit(kmax + 1)).cast("int"))).alias("__copy"))
 
-    # Level 1: within (group, bucket), ordered by time. Order inside a tie is irrelevant:
-    # every value below is taken as a minimum over the tie.
-    w = Window.partitionBy(*part).orderBy("ts")
-    level1 = {
-        "__rn": F.row_number().over(w),
-        "__n": F.count(F.lit(1)).over(w.rowsBetween(Window.unboundedPreceding,
-                                                      Window.unboundedFollowing)),
-        "__before": F.count(F.lit(1)).over(w.rangeBetween(Window.unboundedPreceding, -1)),
-    }
+    w = Window.partitionBy(*part).orderBy("ts", "__copy")
+    numbered = {"__rn": F.row_number().over(w), "__n": F.count(F.lit(1)).over(Window.partitionBy(*part))}
     for k in offsets:
-        level1[f"__lag{k}"] = F.lag("ts", k).over(w)
-        level1[f"__lead{k}"] = F.lead("ts", k).over(w)
-    step1 = base.withColumns(level1)
-
-    # Level 2: the tie's first row holds T[r-k] and T[r+k]; the minimum over the tie is it.
-    tie = w.rangeBetween(0, 0)
-    level2 = {}
-    for k in offsets:
-        level2[f"__p{k}"] = F.min(f"__lag{k}").over(tie)
-        level2[f"__q{k}"] = F.min(f"__lead{k}").over(tie)
-    step2 = step1.withColumns(level2).drop(*[f"__lag{k}" for k in offsets],
-                                           *[f"__lead{k}" for k in offsets])
+        numbered[f"__p{k}"] = F.lag("ts", k).over(w)
+        numbered[f"__q{k}"] = F.lead("ts", k).over(w)
+    inside = entries.withColumns(numbered)
 
     # Halo: first and last kmax times of each bucket, then the neighbours' times.
-    edges = (step1.where((F.col("__rn") <= kmax) | (F.col("__rn") > F.col("__n") - kmax))
-             .groupBy(*part)
-             .agg(F.array_sort(F.collect_list(F.when(F.col("__rn") <= kmax, F.col("ts"))))
-                  .alias("__head"),
-                  F.array_sort(F.collect_list(F.when(F.col("__rn") > F.col("__n") - kmax,
-                                                     F.col("ts")))).alias("__tail")))
+    first, last = F.col("__rn") <= kmax, F.col("__rn") > F.col("__n") - kmax
+    edges = (inside.where(first | last).groupBy(*part)
+             .agg(F.array_sort(F.collect_list(F.when(first, F.col("ts")))).alias("__head"),
+                  F.array_sort(F.collect_list(F.when(last, F.col("ts")))).alias("__tail")))
     wb = Window.partitionBy("__ks", "__gk").orderBy("__b")
     before_times = F.array_sort(F.flatten(F.collect_list("__tail").over(wb.rowsBetween(-kmax, -1))))
     after_times = F.array_sort(F.flatten(F.collect_list("__head").over(wb.rowsBetween(1, kmax))))
@@ -89,17 +73,16 @@ def _gap_core(long: DataFrame, offsets: Sequence[int], bucket_ms: int,
         F.slice(after_times, 1, kmax).alias("__next_ctx"),              # nearest first
     )
 
-    joined = step2.join(halo, part, "left")
+    # The first copy of a time stands at rank r, so its k-th neighbours are T[r-k] and T[r+k].
     gaps = {}
     for k in offsets:
-        prev_t = F.when(F.col("__before") >= k, F.col(f"__p{k}")).otherwise(
-            F.try_element_at("__prev_ctx", (F.lit(k) - F.col("__before")).cast("int")))
-        next_t = F.when(F.col("__before") + k < F.col("__n"), F.col(f"__q{k}")).otherwise(
-            F.try_element_at("__next_ctx",
-                             (F.col("__before") + 1 + k - F.col("__n")).cast("int")))
+        prev_t = F.coalesce(f"__p{k}", F.try_element_at("__prev_ctx", (F.lit(k + 1) - F.col("__rn")).cast("int")))
+        next_t = F.coalesce(f"__q{k}", F.try_element_at("__next_ctx", (F.col("__rn") + k - F.col("__n")).cast("int")))
         gaps[f"__prev{k}"] = (F.col("ts") - prev_t).cast("long")
         gaps[f"__next{k}"] = (next_t - F.col("ts")).cast("long")
-    return joined.select(*[F.col(c) for c in carry], "__ks", *[v.alias(n) for n, v in gaps.items()])
+    per_time = (inside.where("__copy = 1").join(halo, part, "left")
+                .select("__ks", "__gk", "ts", *[v.alias(n) for n, v in gaps.items()]))
+    return long.join(per_time, ["__ks", "__gk", "ts"], "left").select(*carry, "__ks", *gaps)
 
 
 def exposure_gaps(rows: DataFrame, keys: Sequence[str],

@@ -3,34 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def nearest_rank_quantiles(values: DataFrame, group: str, value: str,
-                           percents: Sequence[int]) -> DataFrame:
+def nearest_rank_quantiles(values: DataFrame, group: str | Sequence[str], value: str,
+                           percents: Sequence[int], width: int = 60_000) -> DataFrame:
     """Per group: n and, for each q in ``percents``, the smallest value d such that at
-    least q% of the group's values are <= d (columns ``p{q}``).
+    least q% of the group's values are <= d (columns ``p{q}``). Null values don't count.
 
-    Values are first counted per (group, value), map-side combined; the running count is
-    a window per group over distinct values only, compared in integer arithmetic.
+    Values are counted and put into bins of ``width``. A running count over a group's bins
+    tells which bins the wanted ranks fall in, and only those are sorted, each on its own.
     """
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(group).orderBy(value)
-    cum = counts.withColumns({
-        "__cum": F.sum("__c").over(w.rowsBetween(Window.unboundedPreceding, 0)),
-        "__n": F.sum("__c").over(Window.partitionBy(group)),
-    })
-    aggs = [F.max("__n").alias("n")]
-    for q in percents:
-        hit = F.col("__cum") * 100 >= F.col("__n") * q
-        aggs.append(F.min(F.when(hit, F.col(value))).alias(f"p{q}"))
-    return cum.groupBy(group).agg(*aggs)
-
-
-def linear_quantile(values: DataFrame, group: str, value: str, p: float, name: str) -> DataFrame:
-    """Per group, the p-quantile with linear interpolation at position p (n - 1) of the
-    sorted values (0-based). Values are pre-counted, so memory follows distinct values."""
-    counts = values.groupBy(group, value).agg(F.count(F.lit(1)).alias("__c"))
-    return counts.groupBy(group).agg(F.percentile(F.col(value), F.lit(p), F.col("__c")).alias(name))
+    groups = [group] if isinstance(group, str) else list(group)
+    counts = (values.where(F.col(value).isNotNull())
+              .groupBy(F.struct(*groups).alias("__g"), F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__c"))
+              .withColumn("__bin", F.floor(F.col("__v") / F.lit(width))))
+    per_group = Window.partitionBy("__g")
+    upto = per_group.orderBy("__bin").rowsBetween(Window.unboundedPreceding, 0)
+    bins = counts.groupBy("__g", "__bin").agg(F.sum("__c").alias("__in")).select(
+        "__g", "__bin", F.sum("__in").over(per_group).alias("n"), (F.sum("__in").over(upto) - F.col("__in")).alias("__before"),
+        F.sum("__in").over(upto).alias("__upto"))
+
+    def reached(count: str, q: int):
+        return F.col(count) * 100 >= F.col("n") * q
+
+    wanted = bins.where(reduce(or_, [~reached("__before", q) & reached("__upto", q) for q in percents]))
+    running = F.sum("__c").over(Window.partitionBy("__g", "__bin").orderBy("__v"))
+    ranked = counts.join(wanted, ["__g", "__bin"]).withColumn("__rank", F.col("__before") + running)
+    return ranked.groupBy("__g").agg(F.max("n").alias("n"), *[
+        F.min(F.when(~reached("__before", q) & reached("__rank", q), F.col("__v"))).alias(f"p{q}")
+        for q in percents]).select("__g.*", "n", *[f"p{q}" for q in percents])

@@ -9,16 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickforge.operators.clicks import click_log
-from clickforge.plans.common import impressions_with_days
-from clickforge.sources import tables
+from clickforge.plans.common import clicks, impressions_with_days
 
 
 def approx_click_delay_quantiles(spark: SparkSession, base_dir: str,
                                  accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna quantiles: rank error at most clicks / ``accuracy``."""
-    clicks = click_log(tables.train_rows(spark, base_dir))
-    q = clicks.groupBy("click_day").agg(
+    q = clicks(spark, base_dir).groupBy("click_day").agg(
         F.count(F.lit(1)).alias("clicks"),
         F.percentile_approx("delay_ms", [0.5, 0.9, 0.99], accuracy).alias("__q"))
     return q.select("click_day", "clicks", F.col("__q")[0].alias("p50"),

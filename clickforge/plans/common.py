@@ -22,7 +22,8 @@ def train_with_days(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clicks(spark: SparkSession, base_dir: str) -> DataFrame:
-    return click_log(tables.train_rows(spark, base_dir))
+    """The click log. Repeats are exact copies, so unclicked rows leave at the scan already."""
+    return tables.dedupe_by_id(click_log(tables.train_rows(spark, base_dir, dedupe=False)))
 
 
 def materialise(frame: DataFrame) -> DataFrame:

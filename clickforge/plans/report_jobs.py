@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from clickforge import config
 from clickforge.functions.apps import app_ids
 from clickforge.functions.stats import ratio
+from clickforge.functions.timefn import local_hour
 from clickforge.operators.clicks import CLICK_LOG_COLUMNS, click_log
 from clickforge.operators.quantiles import nearest_rank_quantiles
 from clickforge.plans.common import (SQL_CLICK_DAY, SQL_LOCAL_DAY, stacked_impressions_sql,
                                      train_with_days)
+from clickforge.plans.common import clicks as log_of_clicks
 from clickforge.sources import tables
 
 def clicked() -> "F.Column":
@@ -29,7 +31,7 @@ def _train_days(spark, base_dir):
 
 
 def click_log_build(spark: SparkSession, base_dir: str) -> DataFrame:
-    return click_log(tables.train_rows(spark, base_dir)).select(*CLICK_LOG_COLUMNS)
+    return log_of_clicks(spark, base_dir).select(*CLICK_LOG_COLUMNS)
 
 
 def daily_ctr_report(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -44,16 +46,24 @@ def daily_ctr_report(spark: SparkSession, base_dir: str) -> DataFrame:
                         ratio(F.col("clicked"), F.col("impressions")).alias("ctr"), "clicks_dated")
 
 
-def position_ctr_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    train = tables.train_rows(spark, base_dir)
-    per_pos = train.groupBy("pos").agg(F.count(F.lit(1)).alias("impressions"),
-                                       F.sum(clicked()).cast("long").alias("clicked"))
+def _ctr_and_share(train: DataFrame, key: str) -> DataFrame:
+    per_key = train.groupBy(key).agg(F.count(F.lit(1)).alias("impressions"),
+                                     F.sum(clicked()).cast("long").alias("clicked"))
     total = train.agg(F.count(F.lit(1)).alias("__total"))
-    return per_pos.crossJoin(F.broadcast(total)).select(
-        "pos", "impressions", "clicked", ratio(F.col("clicked"), F.col("impressions")).alias("ctr"),
+    return per_key.crossJoin(F.broadcast(total)).select(
+        key, "impressions", "clicked", ratio(F.col("clicked"), F.col("impressions")).alias("ctr"),
         ratio(F.col("impressions"), F.col("__total")).alias("share"))
 
 
+def position_ctr_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _ctr_and_share(tables.train_rows(spark, base_dir), "pos")
+
+
+def device_hourly_ctr(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Click rate and share of impressions by local hour, all labelled days together."""
+    return _ctr_and_share(tables.train_rows(spark, base_dir).withColumn("hour", local_hour("ts")), "hour")
+
+
 def news_daily_popularity(spark: SparkSession, base_dir: str) -> DataFrame:
     train = _train_days(spark, base_dir)
     out = train.groupBy("newsid", "day").agg(
@@ -177,8 +187,7 @@ def temporal_holdout_split(spark: SparkSession, base_dir: str,
 
 
 def click_delay_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
-    clicks = click_log(tables.train_rows(spark, base_dir))
-    q = nearest_rank_quantiles(clicks, "click_day", "delay_ms", (50, 90, 99))
+    q = nearest_rank_quantiles(log_of_clicks(spark, base_dir), "click_day", "delay_ms", (50, 90, 99))
     return q.select("click_day", F.col("n").cast("long").alias("clicks"), "p50", "p90", "p99")
 
 
@@ -206,6 +215,13 @@ SELECT pos, count(*) AS impressions, CAST(sum(CASE WHEN target = 1 THEN 1 ELSE 0
        count(*) / sum(count(*)) OVER () AS share
 FROM {_T} GROUP BY pos"""
 
+DEVICE_HOURLY_CTR_SQL = f"""
+SELECT CAST(floor(((ts + 28800000) % 86400000) / 3600000) AS INTEGER) AS hour, count(*) AS impressions,
+       CAST(sum(CASE WHEN target = 1 THEN 1 ELSE 0 END) AS BIGINT) AS clicked,
+       sum(CASE WHEN target = 1 THEN 1 ELSE 0 END) / count(*) AS ctr,
+       count(*) / sum(count(*)) OVER () AS share
+FROM {_T} GROUP BY hour"""
+
 NEWS_DAILY_POPULARITY_SQL = f"""
 SELECT newsid, day, count(*) AS impressions, count(DISTINCT deviceid) AS devices,
        CAST(sum(CASE WHEN target = 1 THEN 1 ELSE 0 END) AS BIGINT) AS clicked,

@@ -1,7 +1,6 @@
 """Readers of the input tables.
 
-Tables live in one folder as ``<name>.parquet`` (CSV folders are read the same way with a
-header). Every read declares its schema, so Parquet column pruning and filter pushdown
+Tables live in one folder as ``<name>.parquet``, or as ``<name>.csv`` in sessions that say so. Every read declares its schema, so Parquet column pruning and filter pushdown
 reach the scan and no job depends on type inference.
 """
 
@@ -13,18 +12,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.sources import schemas
+from clickforge.sources.delivery import read_delivery
 
 
 def table_path(base_dir: str, name: str, fmt: str = "parquet") -> str:
     return os.path.join(base_dir, f"{name}.{fmt}")
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str, fmt: str = "parquet") -> DataFrame:
-    """Read one input table with its declared schema."""
+def input_format(spark: SparkSession) -> str:
+    """``parquet``, or ``csv`` where the session sets ``spark.clickforge.inputFormat`` so."""
+    return spark.conf.get("spark.clickforge.inputFormat", "parquet")
+
+
+def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read one input table with its declared schema; broken CSV records are left out."""
     schema = schemas.SCHEMAS[name]
-    path = table_path(base_dir, name, fmt)
-    if fmt == "csv":
-        return spark.read.schema(schema).option("header", True).csv(path)
+    path = table_path(base_dir, name, input_format(spark))
+    if input_format(spark) == "csv":
+        return read_delivery(spark, path, schema)[0]
     frame = spark.read.parquet(path)
     # Cast to the declared types by name; a file with extra columns keeps only ours.
     return frame.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
@@ -34,7 +39,8 @@ def stored_files(spark: SparkSession, base_dir: str, *names: str) -> frozenset:
     """Path, size and time of the tables' files: equal as long as no file changes."""
     facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
     return frozenset(tuple(r) for n in names
-                     for r in spark.read.parquet(table_path(base_dir, n)).select(*facts).distinct().collect())
+                     for r in spark.read.format("text" if input_format(spark) == "csv" else "parquet")
+                     .load(table_path(base_dir, n, input_format(spark))).select(*facts).distinct().collect())
 
 
 def dedupe_by_id(frame: DataFrame) -> DataFrame:

@@ -105,10 +105,15 @@ def _run(spark, base_dir, out_dir, name, logs, extra=None, max_files_per_trigger
 
 def streaming_impression_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None,
                                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Train impressions ingested as a stream; returns the accepted table."""
+    """Train impressions ingested as a stream; returns the accepted table.
+
+    A row may be accepted before another one with its id is rejected. Such ids leave the
+    table here, as they do in the batch ingest.
+    """
     target = _run(spark, base_dir, out_dir, "stream_ingest", [("train_impressions", "train")],
                   max_files_per_trigger=max_files_per_trigger)
-    return read_committed(spark, os.path.join(target, "impressions"), INGESTED_SCHEMA)
+    rejected = read_committed(spark, os.path.join(target, "quarantine"), QUARANTINE_SCHEMA).select("id").distinct()
+    return read_committed(spark, os.path.join(target, "impressions"), INGESTED_SCHEMA).join(rejected, "id", "left_anti")
 
 
 CLICK_SCHEMA = T.StructType([
