@@ -75,11 +75,10 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rule
              .select("sid", normalised(F.col("part")).alias("words")).where("words != ''"))
     cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n\s*\n|\n(?=\s*\p{Lu})")
     # A line may also wrap before a capital: each sentence is tried with the next one, too.
-    tried = F.get(F.transform(F.array(cut), lambda c: F.transform(
-        c, lambda x, i: F.array(x, F.concat(x, F.lit(" "), F.get(c, i + 1))))), F.lit(0))
-    found = (docs.select("doc_id", text_key().alias("text_key"), F.posexplode(tried).alias("pos", "raw"))
-             .select("doc_id", "text_key", "pos", F.explode("raw").alias("raw"))
-             .select("doc_id", "text_key", "pos", normalised(F.col("raw")).alias("words"))
+    tried = F.get(F.transform(F.array(F.transform(cut, normalised)), lambda c: F.transform(
+        c, lambda x, i: F.array(x, F.trim(F.concat(x, F.lit(" "), F.get(c, i + 1)))))), F.lit(0))
+    found = (docs.select("doc_id", text_key().alias("text_key"), F.posexplode(tried).alias("pos", "pair"))
+             .select("doc_id", "text_key", "pos", F.explode("pair").alias("words"))
              .join(F.broadcast(known), "words").select("doc_id", "text_key", "pos", "sid").distinct())
     chain = F.array_sort(F.collect_list(F.struct("pos", "sid")))
     chains = found.groupBy("doc_id", "text_key").agg(chain.alias("chain"))
