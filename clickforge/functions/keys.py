@@ -17,10 +17,15 @@ def location_key(lng: str = "lng", lat: str = "lat") -> Column:
 
 
 def location_text(key: str = LOCATION) -> Column:
-    """The location as text 'lng_lat', for token sequences; null stays null."""
+    """The location as text 'lng_lat'. Callers handle null locations."""
     return F.concat_ws("_", F.col(f"{key}.lng").cast("string"), F.col(f"{key}.lat").cast("string"))
 
 
+def location_token(key: str = LOCATION) -> Column:
+    """The location as a token for sequences; all unknown ones share the token 'missing'."""
+    return F.when(F.col(key).isNotNull(), location_text(key)).otherwise("missing")
+
+
 def with_location(frame: DataFrame, name: str = LOCATION) -> DataFrame:
     if name in frame.columns:
         return frame
@@ -38,17 +43,3 @@ def group_key(keys: Sequence[str]) -> Column:
 
 def key_prefix(keys: Sequence[str]) -> str:
     return "_".join(keys)
-
-
-def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                   how: str = "left") -> DataFrame:
-    """Equi-join on ``keys`` where null matches null; the right key columns are dropped."""
-    renamed = right
-    for k in keys:
-        renamed = renamed.withColumnRenamed(k, f"__r_{k}")
-    cond = None
-    for k in keys:
-        term = left[k].eqNullSafe(renamed[f"__r_{k}"])
-        cond = term if cond is None else cond & term
-    joined = left.join(renamed, cond, how)
-    return joined.drop(*[f"__r_{k}" for k in keys])

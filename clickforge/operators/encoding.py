@@ -127,14 +127,6 @@ def apply_dictionary(rows: DataFrame, column: str, dictionary: DataFrame,
                  .drop("__value", "__code")
 
 
-def encode_first_seen(rows: DataFrame, columns: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Replace each column by its first-appearance code (null gets -1)."""
-    out = rows
-    for c in columns:
-        out = apply_dictionary(out, c, first_seen_dictionary(rows, c, order))
-    return out
-
-
 def count_encode(rows: DataFrame, columns: Sequence[str], suffix: str = "_count") -> DataFrame:
     """Add ``{c}_count``: impressions sharing the value (null is one value).
 

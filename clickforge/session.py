@@ -55,12 +55,3 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that local folders can be listed from the driver."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

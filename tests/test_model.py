@@ -22,7 +22,7 @@ from clickforge.sources.sinks import write_prediction_files
 SMALL = FeatureConfig(
     history_key_sets=(("deviceid",),), gap_key_sets=(("deviceid",), ("pos", "deviceid")),
     cross_columns=("deviceid", "newsid"), embedding_pairs=(("deviceid", "newsid"),),
-    w2v=(("max_iter", 3),))
+    vectors=(("max_iter", 3),))
 PARAMS = BoostParams(max_depth=3, first_rounds=12, patience=5, max_rounds=60)
 
 
