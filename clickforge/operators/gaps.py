@@ -109,31 +109,23 @@ def exposure_gaps_many(rows: DataFrame, key_sets: Sequence[Sequence[str]],
                        bucket_ms: int = config.GAP_BUCKET_MS) -> DataFrame:
     """(id, gaps of every key set): all key sets in one stacked pass.
 
-    Each impression is repeated once per key set, tagged with the key set's number and a
-    group struct over the union of the key columns (columns outside the set left null),
-    so one exchange and one sort serve every key set. The per-key-set results are then
-    pivoted back into one row per id.
+    Each impression is repeated once per key set, with the key set's number and a 128-bit
+    hash of its key values, so one narrow exchange and sort serve every key set. (Among 10^12
+    keys, the odds that any two share a hash are about 1 in 10^15.) The per-key-set results
+    are then gathered into one row per id, so ids must be unique.
     """
     offsets = sorted(set(int(k) for k in offsets))
-    all_keys = list(dict.fromkeys(k for ks in key_sets for k in ks))
-    types = {f.name: f.dataType for f in rows.schema.fields}
     entries = []
     for i, ks in enumerate(key_sets):
-        gk = F.struct(*[(F.col(k) if k in ks else F.lit(None).cast(types[k])).alias(k)
-                        for k in all_keys])
-        entries.append(F.struct(F.lit(i).alias("ks"), gk.alias("gk")))
-    long = rows.select("id", "ts", F.explode(F.array(*entries)).alias("__e")).select(
-        "id", "ts", F.col("__e.ks").alias("__ks"), F.col("__e.gk").alias("__gk"))
+        # The hash skips nulls, so which columns are null goes in as well.
+        values = [*[F.col(k) for k in ks], *[F.col(k).isNull() for k in ks]]
+        gk = F.struct(F.xxhash64(F.lit(1), *values).alias("h1"), F.xxhash64(F.lit(2), *values).alias("h2"))
+        entries.append(F.struct(F.lit(i).alias("__ks"), gk.alias("__gk")))
+    long = rows.select("id", "ts", F.inline(F.array(*entries)))
     out = _gap_core(long, offsets, bucket_ms, ("id",))
-    # Pivot on the key-set number: each value lands in its slot, one aggregate per column.
+    # One list per id holds the gaps of each key set, in the order of the key sets.
     generic = [f"__{d}{k}" for k in offsets for d in ("prev", "next")]
-    wide = out.groupBy("id").pivot("__ks", list(range(len(key_sets)))).agg(
-        *[F.first(g).alias(g) for g in generic])
-    renames = {}
-    for i, ks in enumerate(key_sets):
-        prefix = key_prefix(ks)
-        for k in offsets:
-            for d in ("prev", "next"):
-                renames[f"{prefix}_{d}{k}_exposure_ts_gap"] = F.col(f"`{i}___{d}{k}`")
-    cols = [c for ks in key_sets for c in gap_columns(ks, offsets)]
-    return wide.select("id", *[renames[c].alias(c) for c in cols])
+    gaps = F.struct("__ks", F.array(*generic).alias("gaps"))
+    wide = out.groupBy("id").agg(F.array_sort(F.collect_list(gaps)).alias("__sets"))
+    return wide.select("id", *[F.get(F.get("__sets", F.lit(i)).getField("gaps"), F.lit(j)).alias(name)
+                               for i, ks in enumerate(key_sets) for j, name in enumerate(gap_columns(ks, offsets))])

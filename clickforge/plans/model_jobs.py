@@ -1,7 +1,7 @@
 """Click model jobs: validation with early stopping, per-round AUC, the final prediction
 run and the feature ranking.
 
-One model run serves all four jobs: features are built once over train and test, a model
+One model run serves all jobs: features are built once over train and test, a model
 is fitted on the days before the validation day with the patience rule applied to its
 per-round validation AUC, the decision threshold is tuned on the best round's validation
 scores, and a second model is fitted on all labelled days for the best number of rounds.
@@ -38,6 +38,7 @@ class ModelRun:
     curve: DataFrame          # (round, auc, best) up to best + patience
     test_scores: DataFrame    # (id, probability)
     importance: DataFrame     # (feature, validation_splits, refit_splits, importance)
+    training_loss: DataFrame  # (round, log_loss) of the second model on all labelled rows
 
 
 def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
@@ -71,8 +72,11 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
 
     # The second model sees all labelled days, so its category rates count them all.
     final = data.drop(*codes).withColumnsRenamed({f"{c}_all": c for c in codes})
-    refit = boosting.fit(boosting.assemble(final.where(in_train), names), best_round, params)
+    labelled = boosting.assemble(final.where(in_train), names)
+    refit = boosting.fit(labelled, best_round, params)
     refit_nodes = boosting.tree_nodes(spark, refit, os.path.join(work, "refit_model"))
+    loss = boosting.loss_by_round(boosting.margins_by_round(
+        refit, labelled, boosting.leaf_values(refit_nodes, refit.treeWeights))).checkpoint()
     test = boosting.assemble(final.where(~in_train), names, keep=("id",))
     test_scores = refit.transform(test).select(
         "id", vector_to_array("probability")[1].alias("probability")).checkpoint(eager=True)
@@ -83,7 +87,7 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
         "importance", (F.col("validation_splits") + F.col("refit_splits")) / 2).checkpoint(eager=True)
     return ModelRun(best_round, float(best["auc"]) if best is not None else float("nan"),
                     float(tuned["threshold"]), float(tuned["f1"]), float(tuned["positive_rate"]),
-                    rounds, curve, test_scores, importance)
+                    rounds, curve, test_scores, importance, loss)
 
 
 def click_model_run(spark: SparkSession, base_dir: str, cfg: FeatureConfig = FULL,
@@ -118,3 +122,8 @@ def feature_importance_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     imp = click_model_run(spark, base_dir).importance.select("feature", "importance")
     # One row per feature: a bounded table, ranked in one window.
     return imp.withColumn("rank", F.rank().over(Window.orderBy(F.desc("importance"))).cast("int"))
+
+
+def refit_training_loss(spark: SparkSession, base_dir: str) -> DataFrame:
+    """(round, log_loss): how the final fit still improves on its labelled rows."""
+    return click_model_run(spark, base_dir).training_loss

@@ -4,10 +4,12 @@ outputs. The full feature set is exercised by the entry-point checks."""
 from __future__ import annotations
 
 import datetime
+import math
 import os
 import random
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -49,6 +51,11 @@ def test_model_run(spark, sf001):
     imp = run.importance.toPandas()
     assert len(imp) == len(feature_columns(SMALL)) and (imp.importance >= 0).all()
 
+    loss = run.training_loss.orderBy("round").toPandas()
+    assert list(loss["round"]) == list(range(1, run.best_round + 1))
+    share = tables.train_rows(spark, sf001).agg(F.avg("target")).first()[0]
+    assert 0 < loss.log_loss.iloc[-1] < -share * math.log(share) - (1 - share) * math.log(1 - share)
+
     out = tempfile.mkdtemp(prefix="predictions-")
     template = tables.read_table(spark, sf001, "submission_template")
     written = write_prediction_files(template, run.test_scores, run.threshold, run.auc, run.f1, out)
@@ -85,6 +92,9 @@ def test_margins_equal_the_models_scores(spark):
     model = boosting.fit(data, 70, BoostParams(max_depth=2))
     nodes = boosting.tree_nodes(spark, model, tempfile.mkdtemp(prefix="model-") + "/m")
     margins = boosting.margins_by_round(model, data, boosting.leaf_values(nodes, model.treeWeights))
+    loss = {r["round"]: r.log_loss for r in boosting.loss_by_round(margins).collect()}
     own = model.transform(data).select("id", vector_to_array("probability")[1].alias("p"))
     for r in margins.join(own, "id").select("margins", "p", boosting.probability(F.element_at("margins", -1)).alias("q")).collect():
         assert len(r.margins) == 70 and r.q == pytest.approx(r.p, abs=1e-12)
+    scored = own.join(data, "id").select("label", "p").toPandas()
+    assert len(loss) == 70 and loss[70] == pytest.approx(-np.log(np.where(scored.label == 1, scored.p, 1 - scored.p)).mean())
