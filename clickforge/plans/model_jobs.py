@@ -58,12 +58,12 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
         nodes = boosting.tree_nodes(spark, model, os.path.join(work, f"valid_model_{rounds}")).cache()
         values = boosting.leaf_values(nodes, model.treeWeights)
         margins = boosting.margins_by_round(model, valid, values).checkpoint(eager=True)
-        curve = boosting.auc_curve(margins)
+        curve = boosting.auc_curve(margins, params.patience)
         best = curve.where("best").first()
         best_round = int(best["round"]) if best is not None else 1
         if best_round + params.patience <= rounds or rounds >= params.max_rounds:
             break
-        rounds = min(params.max_rounds, best_round + params.patience)
+        rounds = min(params.max_rounds, max(best_round + params.patience, rounds * 3 // 2))
     last = min(best_round + params.patience, rounds)
     curve = curve.where(F.col("round") <= last)
 

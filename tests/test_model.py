@@ -98,3 +98,12 @@ def test_margins_equal_the_models_scores(spark):
         assert len(r.margins) == 70 and r.q == pytest.approx(r.p, abs=1e-12)
     scored = own.join(data, "id").select("label", "p").toPandas()
     assert len(loss) == 70 and loss[70] == pytest.approx(-np.log(np.where(scored.label == 1, scored.p, 1 - scored.p)).mean())
+
+
+def test_early_stopping_settles_on_the_first_lasting_maximum(spark):
+    # Round 2 ranks perfectly but for one pair, rounds 3 to 5 don't do better, round 6 does.
+    good, bad, best = [0.0, 2.0, 1.0, 3.0], [3.0, 2.0, 1.0, 0.0], [0.0, 1.0, 2.0, 3.0]
+    rounds = [bad, good, bad, bad, bad, best]
+    rows = [(float(i >= 2), [r[i] for r in rounds]) for i in range(4)]
+    margins = spark.createDataFrame(rows, "label double, margins array<double>")
+    assert [boosting.auc_curve(margins, p).where("best").first()["round"] for p in (3, 4)] == [2, 6]
