@@ -29,6 +29,7 @@ MAX_LABELLED = 50_000          # labelled rows that the model is fitted on
 MAX_ENTRIES = 200_000          # entries of the word list
 THRESHOLD = 0.3
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "il"}
+BOUNDARY = 3.0                 # cost of a gap that ends a word; letters set apart have more gaps inside words
 _KINDS = 28                    # gap, a to z, any other letter
 _LEET = np.zeros(256, bool)
 _LEET[[ord(c) for c in LOOK_ALIKES]] = True
@@ -57,26 +58,31 @@ def letter_model(docs: DataFrame) -> np.ndarray:
 
 
 def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest word behind a disguised token."""
-    paths = {(0, 0): (0.0, "")}  # best score and text for each last two letters
+    """The likeliest words behind a disguised token or a run of letters set apart."""
+    paths = {(0, 0): (0.0, None)}  # best score and text for each last two letters; texts are linked backwards
     last = ""
     for ch in token:
         if ch.isalpha():
             options = [(ch, 0.0)] + ([("", 1.0)] if ch == last else [])
-        else:  # a look-alike, or a mark that only sets letters apart
-            options = [(c, 1.0) for c in LOOK_ALIKES.get(ch, "")] or [("", 0.5)]
+        else:  # a look-alike, or a gap that sets letters apart or ends a word
+            options = [(c, 1.0) for c in LOOK_ALIKES.get(ch, "")] or [("", 0.5), (" ", BOUNDARY)]
         last, new = ch, {}
         for (a, b), (score, text) in paths.items():
             for letter, cost in options:
-                if letter:
-                    kind = ord(letter) - 96 if "a" <= letter <= "z" else 27
-                    key, value = (b, kind), (score + model[a, b, kind] - cost, text + letter)
-                else:
+                if not letter or letter == " " and b == 0:
                     key, value = (a, b), (score - cost, text)
-                if key not in new or value > new[key]:
+                else:
+                    kind = 0 if letter == " " else ord(letter) - 96 if "a" <= letter <= "z" else 27
+                    key, value = (b, kind), (score + model[a, b, kind] - cost, (text, letter))
+                if key not in new or value[0] > new[key][0]:
                     new[key] = value
         paths = new
-    return max((score + model[a, b, 0], text) for (a, b), (score, text) in paths.items())[1]
+    _, text = max(((score + (model[a, b, 0] if b else 0.0), text) for (a, b), (score, text) in paths.items()), key=lambda p: p[0])
+    letters = []
+    while text:
+        text, letter = text
+        letters.append(letter)
+    return "".join(reversed(letters)).strip()
 
 
 def disguised(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:

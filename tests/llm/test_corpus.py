@@ -168,3 +168,12 @@ def test_toxicity(spark):
     held = [(score[i] >= 0.3, t == 1) for i, _, t, fold in rows if fold == 2]
     assert sum(a == b for a, b in held) >= 0.95 * len(held)
     assert min(score[1001], score[1002], score[1003]) >= 0.3 > max(score[1004], score[1005], score[1006])
+
+
+def test_words_set_apart(spark):
+    # Made-up insults, letter by letter, among plain words.
+    text = "such a moron and a loser you are an idiot and worthless " * 50
+    model = toxicity.letter_model(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert toxicity.restore("a m o r o n", model) == "a moron"
+    assert toxicity.restore("y o u a r e a l o s e r", model) == "you are a loser"
+    assert toxicity.restore("i d i o t", model) == "idiot"
