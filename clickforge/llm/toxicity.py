@@ -12,6 +12,7 @@ not seen.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,8 @@ _KINDS = 28                    # gap, a to z, any other letter
 _LEET = np.zeros(256, bool)
 _LEET[[ord(c) for c in LOOK_ALIKES]] = True
 _KIND = np.where((CODES >= 97) & (CODES <= 122), CODES - 96, np.where(CODES >= 128, 27, 0)).astype(np.int32)
-_LONGEST = 40                  # bytes of a token that can be a disguised word
+_REPEATED = re.compile(r"(\S)\1+")
+_CACHED = 40                   # characters of a token that is remembered with its words
 
 
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -57,15 +59,20 @@ def letter_model(docs: DataFrame) -> np.ndarray:
     return np.log(counts / counts.sum(axis=2, keepdims=True))
 
 
-def restore(token: str, model: np.ndarray) -> str:
-    """The likeliest words behind a disguised token or a run of letters set apart."""
+def restore(token: str, model: np.ndarray, shorten: bool = True) -> str:
+    """The likeliest words behind a disguised token or a run of letters set apart.
+
+    With ``shorten``, characters that repeat the one before may stand for nothing.
+    """
     paths = {(0, 0): (0.0, None)}  # best score and text for each last two letters; texts are linked backwards
     last = ""
     for ch in token:
         if ch.isalpha():
-            options = [(ch, 0.0)] + ([("", 1.0)] if ch == last else [])
+            options = [(ch, 0.0)]
         else:  # a look-alike, or a gap that sets letters apart or ends a word
             options = [(c, 1.0) for c in LOOK_ALIKES.get(ch, "")] or [("", 0.5), (" ", BOUNDARY)]
+        if shorten and ch == last:
+            options.append(("", 1.0))
         last, new = ch, {}
         for (a, b), (score, text) in paths.items():
             for letter, cost in options:
@@ -85,41 +92,56 @@ def restore(token: str, model: np.ndarray) -> str:
     return "".join(reversed(letters)).strip()
 
 
-def disguised(data: np.ndarray, offsets: np.ndarray, start: np.ndarray, end: np.ndarray) -> list[tuple[int, int]]:
-    """Byte ranges of tokens that may be disguised words; ``start`` and ``end`` are the words."""
+def readings(token: str, model: np.ndarray) -> str:
+    """The restored words; where characters repeat, also with each pair kept, as in 'f00l'."""
+    found = restore(token, model)
+    pairs = _REPEATED.sub(r"\1\1", token)
+    return f"{found} {restore(pairs, model, False)}" if _REPEATED.search(token) else found
+
+
+def disguised(data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int]]:
+    """Byte ranges of the texts that may be disguised words.
+
+    These are tokens that mix letters and look-alikes or repeat a letter three times, and runs
+    of three or more letters and look-alikes that are set apart by one mark each.
+    """
     kind = _KIND[data]
-    letter = kind > 0
-    hit = np.zeros(len(data), bool)
-    hit[:-1] = _LEET[data[:-1]] & letter[1:]
-    hit[1:-1] &= data[:-2] != data[1:-1]
+    letter, leet = kind > 0, _LEET[data]
+    hit = leet.copy()
     hit[2:] |= letter[2:] & (kind[2:] == kind[1:-1]) & (kind[2:] == kind[:-2]) & (kind[2:] < 27)
     at = np.flatnonzero(hit)
-    gaps = np.flatnonzero(data <= 32)
-    after = np.searchsorted(gaps, at)
-    edges = np.concatenate([[-1], gaps, [len(data)]])
-    low, high = edges[after] + 1, edges[after + 1]
+    edges = np.unique(np.concatenate([[-1], np.flatnonzero(data <= 32), [len(data)]]))
+    after = np.searchsorted(edges, at)
     text = np.searchsorted(offsets, at, "right") - 1
-    low, high = np.maximum(low, offsets[text]), np.minimum(high, offsets[text + 1])
-    ranges = {(int(a), int(b)) for a, b in zip(low, high) if b - a <= _LONGEST}
-    single = (end - start == 1) & letter[np.minimum(start, max(len(data) - 1, 0))] if len(start) else np.zeros(0, bool)
-    near = np.zeros(len(start), bool)  # single letters one mark apart
-    near[1:] = single[1:] & single[:-1] & (start[1:] - end[:-1] == 1)
-    runs = np.flatnonzero(np.diff(np.concatenate([[0], near.astype(np.int8), [0]])))
-    for a, b in zip(runs[::2], runs[1::2]):
-        if b - a >= 2 and end[b - 1] - start[a - 1] <= _LONGEST:
-            ranges.add((int(start[a - 1]), int(end[b - 1])))
+    low, high = np.maximum(edges[after - 1] + 1, offsets[text]), np.minimum(edges[after], offsets[text + 1])
+    letters = np.concatenate([[0], np.cumsum(letter)])
+    mixed = letters[high] > letters[low]
+    ranges = set(zip(low[mixed].tolist(), high[mixed].tolist()))
+
+    solid = (CODES[data] > 0) | leet
+    before, behind = np.append(False, solid[:-1]), np.append(solid[1:], False)
+    inner = offsets[(offsets > 0) & (offsets < len(data))]
+    before[inner], behind[inner - 1] = False, False
+    single = np.flatnonzero((leet | letter & (kind < 27)) & ~before & ~behind)
+    text = np.searchsorted(offsets, single, "right") - 1
+    cuts = np.flatnonzero((np.diff(single) != 2) | (np.diff(text) > 0)) + 1
+    first, last = np.append(0, cuts), np.append(cuts, len(single)) - 1
+    for a, b in zip(first[last - first >= 2], last[last - first >= 2]):
+        if letters[single[b] + 1] > letters[single[a]]:
+            ranges.add((int(single[a]), int(single[b]) + 1))
     return sorted(ranges)
 
 
 def _features(model: np.ndarray):
     """A function from a run of texts to (text number, three hashes) of its words, restored ones too."""
-    decode = lru_cache(1 << 16)(lambda token: restore(token, model))
+    remembered = lru_cache(1 << 16)(lambda token: readings(token, model))
+    decode = lambda token: remembered(token) if len(token) <= _CACHED else readings(token, model)
 
     def run(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         words = split_words(data, offsets, PREFIXES)
         owner = np.repeat(np.arange(len(offsets) - 1), np.diff(words.first))
         hashes = np.stack(words.prefixes)
-        ranges = disguised(data, offsets, words.start, words.end) if len(data) > 2 else []
+        ranges = disguised(data, offsets) if len(data) > 2 else []
         if ranges:
             raw = data.tobytes()
             tokens = [decode(raw[a:b].decode("utf-8", "ignore").lower()).encode() for a, b in ranges]

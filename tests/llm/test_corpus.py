@@ -10,6 +10,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from clickforge.llm import (chat, decontamination, licenses, line_dedup, mixing, near_duplicates,
@@ -177,3 +178,15 @@ def test_words_set_apart(spark):
     assert toxicity.restore("a m o r o n", model) == "a moron"
     assert toxicity.restore("y o u a r e a l o s e r", model) == "you are a loser"
     assert toxicity.restore("i d i o t", model) == "idiot"
+
+
+def test_every_disguise_is_decoded(spark):
+    # Made-up disguises: doubled look-alikes, digits among letters set apart, long runs.
+    model = toxicity.letter_model(spark.createDataFrame([(1, "you are a moron and a fool " * 50)], "doc_id long, text string"))
+    texts = ["a f00l", "zz m00ron", "m 0 r 0 n", "m" + "o" * 80 + "ron", "y o u a r e a m o r o n " * 3, "1 2 3 4", "a", "b", "c", ""]
+    found = [set() for _ in texts]
+    for row, data, offsets in toxicity.text_runs(pa.array(texts)):
+        for a, b in toxicity.disguised(data, offsets):
+            text = int(np.searchsorted(offsets, a, "right")) - 1
+            found[row + text] |= set(toxicity.readings(data[a:b].tobytes().decode(), model).split())
+    assert "fool" in found[0] and all("moron" in words for words in found[1:5]) and not any(found[5:])
