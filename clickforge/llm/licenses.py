@@ -53,6 +53,7 @@ RULES = (
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
 )
+_BLANK = r"[\s#/*;%!<>|'\-]*"  # spaces and comment signs, as lines start with
 
 
 def normalised(sentence: Column) -> Column:
@@ -64,8 +65,9 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rule
     """(doc_id, license, first_sentence, n_sentences): licences found in (doc_id, text).
 
     Sentences end at a full stop, colon, semicolon, exclamation or question mark before a
-    space, at an empty line, or at the end of a line that a capital letter follows. Null
-    and empty texts have no licence. Rows that repeat id and text are one document.
+    space, at an empty line, or at the end of a line that a capital letter follows. Comment
+    signs at the start of a line count as spaces. Null and empty texts have no licence. Rows
+    that repeat id and text are one document.
     """
     spark = docs.sparkSession
     sentences = sentences or SENTENCES
@@ -73,10 +75,10 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rule
     known = (spark.createDataFrame(list(sentences.items()), "sid string, sentence string")
              .select("sid", F.explode(F.split("sentence", r"[.;:!?]\s+|[.:]$")).alias("part"))
              .select("sid", normalised(F.col("part")).alias("words")).where("words != ''"))
-    cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n\s*\n|\n(?=\s*\p{Lu})")
+    cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n" + _BLANK + r"\n|\n(?=" + _BLANK + r"\p{Lu})")
     # A line may also wrap before a capital: each sentence is tried with the next one, too.
     tried = F.get(F.transform(F.array(F.transform(cut, normalised)), lambda c: F.transform(
-        c, lambda x, i: F.array(x, F.trim(F.concat(x, F.lit(" "), F.get(c, i + 1)))))), F.lit(0))
+        c, lambda x, i: F.when(x != "", F.array(x, F.trim(F.concat(x, F.lit(" "), F.get(c, i + 1))))))), F.lit(0))
     found = (docs.select("doc_id", text_key().alias("text_key"), F.posexplode(tried).alias("pos", "pair"))
              .select("doc_id", "text_key", "pos", F.explode("pair").alias("words"))
              .join(F.broadcast(known), "words").select("doc_id", "text_key", "pos", "sid").distinct())

@@ -190,3 +190,14 @@ def test_every_disguise_is_decoded(spark):
             text = int(np.searchsorted(offsets, a, "right")) - 1
             found[row + text] |= set(toxicity.readings(data[a:b].tobytes().decode(), model).split())
     assert "fool" in found[0] and all("moron" in words for words in found[1:5]) and not any(found[5:])
+
+
+def test_licenses_in_comments(spark):
+    apache = ('Copyright 2020 Example Authors\n\nLicensed under the Apache License, Version 2.0 (the "License");\n'
+              "you may not use this file except in compliance with the License.")
+    mit = f"Copyright 2020 Example Authors\n\n{licenses.SENTENCES['mit-grant']}\n\n{licenses.SENTENCES['mit-notice']}."
+    texts = ["\n".join(f"{sign} {line}".rstrip() for line in text.split("\n")) for text in (apache, mit) for sign in ("#", "//", " *")]
+    texts.append("/*\n * Released under the MIT License.\n */")
+    found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license, r.n_sentences) for r in found) == [
+        *((i, "Apache-2.0", 2) for i in range(3)), *((i, "MIT", 2) for i in range(3, 6)), (6, "MIT", 1)]
