@@ -1,7 +1,7 @@
 """Licence detection by sentence rules.
 
 Texts are cut into sentences and normalised to lower-case words. Known licence sentences
-get an identifier, all others none. A licence is found where a document's identifiers hold
+get an identifier for each part between colons and the like, all others none. A licence is found where a document's identifiers hold
 one of its rules: identifiers that follow each other in order, with nothing known between.
 """
 
@@ -71,23 +71,29 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rule
     """
     spark = docs.sparkSession
     sentences = sentences or SENTENCES
-    # Both tables come from the constants above, which bounds what is broadcast.
-    known = (spark.createDataFrame(list(sentences.items()), "sid string, sentence string")
-             .select("sid", F.explode(F.split("sentence", r"[.;:!?]\s+|[.:]$")).alias("part"))
-             .select("sid", normalised(F.col("part")).alias("words")).where("words != ''"))
+    # Both tables come from the constants above, which bounds what is collected and broadcast.
+    pieces = (spark.createDataFrame(list(sentences.items()), "sid string, sentence string")
+              .select("sid", F.posexplode(F.split("sentence", r"[.;:!?]\s+|[.:]$")).alias("n", "part"))
+              .select("sid", "n", normalised(F.col("part")).alias("words")).where("words != ''").orderBy("sid", "n").collect())
+    numbers: dict[str, int] = {}  # each part of a sentence has its own; equal parts share one
+    parts: dict[str, list[int]] = {}
+    for r in pieces:
+        parts.setdefault(r.sid, []).append(numbers.setdefault(r.words, len(numbers)))
+    known = spark.createDataFrame(list(numbers.items()), "words string, part int")
     cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n" + _BLANK + r"\n|\n(?=" + _BLANK + r"\p{Lu})")
     # A line may also wrap before a capital: each sentence is tried with the next one, too.
     tried = F.get(F.transform(F.array(F.transform(cut, normalised)), lambda c: F.transform(
         c, lambda x, i: F.when(x != "", F.array(x, F.trim(F.concat(x, F.lit(" "), F.get(c, i + 1))))))), F.lit(0))
     found = (docs.select("doc_id", text_key().alias("text_key"), F.posexplode(tried).alias("pos", "pair"))
              .select("doc_id", "text_key", "pos", F.explode("pair").alias("words"))
-             .join(F.broadcast(known), "words").select("doc_id", "text_key", "pos", "sid").distinct())
-    chain = F.array_sort(F.collect_list(F.struct("pos", "sid")))
+             .join(F.broadcast(known), "words").select("doc_id", "text_key", "pos", "part").distinct())
+    chain = F.array_sort(F.collect_list(F.struct("pos", "part")))
     chains = found.groupBy("doc_id", "text_key").agg(chain.alias("chain"))
-    wanted = spark.createDataFrame([(n, lic, list(ids)) for n, (lic, ids) in enumerate(rules)],
-                                   "rule int, license string, ids array<string>")
-    starts = F.filter(F.sequence(F.lit(1), F.size("chain")), lambda i: F.slice("chain.sid", i, F.size("ids")) == F.col("ids"))
-    hits = (chains.join(F.broadcast(wanted), F.arrays_overlap("chain.sid", "ids"))
+    wanted = spark.createDataFrame([(n, lic, [part for sid in ids for part in parts[sid]])
+                                    for n, (lic, ids) in enumerate(rules) if all(sid in parts for sid in ids)],
+                                   "rule int, license string, ids array<int>")
+    starts = F.filter(F.sequence(F.lit(1), F.size("chain")), lambda i: F.slice("chain.part", i, F.size("ids")) == F.col("ids"))
+    hits = (chains.join(F.broadcast(wanted), F.arrays_overlap("chain.part", "ids"))
             .select("doc_id", "text_key", "chain", "license", F.size("ids").alias("n"), F.explode(starts).alias("at")))
     covered = F.exists("hits", lambda o: (o.n > F.col("h.n")) & (o["at"] <= F.col("h.at"))
                        & (o["at"] + o.n >= F.col("h.at") + F.col("h.n")))
