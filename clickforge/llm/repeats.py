@@ -43,8 +43,8 @@ def _least_grams(grams: np.ndarray) -> np.ndarray:
 def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """(key, first start, last start + 1, text number, tied) of the pieces, about a MB at a time.
 
-    In a tied piece the least gram of a string stands twice, as it does where text repeats
-    itself within a piece.
+    In a tied piece the least gram stands twice, as it does where text repeats itself within
+    a piece: either in one string, or in more than the 64 starts that one gram can serve.
     """
     ends = offsets[1:]
     room = CHUNK_BYTES - LENGTH
@@ -70,6 +70,7 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
         first, last = first[good], last[good]
         if len(first):
             tied = np.logical_or.reduceat(np.append(twice, False), np.stack([first, last], axis=1).ravel())[::2]
+            tied |= last - first > 64
             yield mix(least[first], 9), first + at, last + at, text[first], tied
 
 

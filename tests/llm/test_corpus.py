@@ -209,3 +209,9 @@ def test_license_sentence_with_a_colon(spark):
     texts = [notice.format(":", ",", 3), notice.format(";", ";", 2), "This program is free software."]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert [(r.doc_id, r.license, r.n_sentences) for r in found] == [(0, "GPL-3.0-or-later", 2)]
+
+
+def test_repeats_every_64_bytes(spark):
+    line = words(random.Random(8), 30)[:63] + "\n"
+    rows = repeats.remove_repeats(spark.createDataFrame([(1, line * 10), (2, line * 10)], "doc_id long, text string")).collect()
+    assert {r.doc_id: bytes(r.kept).decode() for r in rows} == {1: line, 2: ""}
