@@ -182,11 +182,11 @@ def near_duplicate_links(docs: DataFrame, similarity: float = SIMILARITY, recall
 
 
 def near_duplicate_classes(docs: DataFrame, **options) -> DataFrame:
-    """(doc_id, text_key, class_id, n_links, n_copies), a row per row of (doc_id, text).
+    """(doc_id, text_key, class_key, class_id, n_links, n_copies), a row per row of (doc_id, text).
 
     Texts with a Jaccard similarity of 0.8 or more on five-word shingles are linked, and
     linked texts and their copies form a class, named by its smallest ``doc_id`` (null if
-    none has one). ``n_links`` counts the different texts linked to this one, ``n_copies``
+    none has one); ``class_key`` tells classes apart even so. ``n_links`` counts the different texts linked to this one, ``n_copies``
     the rows with exactly this text. A text of fewer than five words equals only texts with
     the same words. Texts without words, null ones too, are alike only as exact copies.
     """
@@ -199,9 +199,9 @@ def near_duplicate_classes(docs: DataFrame, **options) -> DataFrame:
              .withColumn("root", F.coalesce("root", "text_key")))
     named = texts.groupBy("root").agg(F.min("least").alias("class_id"))
     return (own.join(texts.join(named, "root"), "text_key")
-            .select("doc_id", "text_key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"))
+            .select("doc_id", "text_key", F.col("root").alias("class_key"), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class, links and copies of every document."""
-    return near_duplicate_classes(table(spark, folder, "documents")).drop("text_key")
+    return near_duplicate_classes(table(spark, folder, "documents")).drop("text_key", "class_key")

@@ -30,12 +30,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near duplicates: that with the smallest id."""
+    """One row of each class of near duplicates: one with the smallest id, null ids last."""
+    row_key = lambda key: F.concat(key, F.coalesce(F.concat(F.lit(":"), F.col("doc_id").cast("string")), F.lit("")))
     classes = near_duplicates.near_duplicate_classes(docs.select("doc_id", "text"))
-    kept = classes.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).select(
-        F.col("doc_id").alias("__id"), F.col("text_key").alias("__key")).distinct()
-    same = F.col("doc_id").eqNullSafe(F.col("__id")) & (text_key() == F.col("__key"))
-    return like_documents(docs.join(kept, same, "left_semi"), docs)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "text_key")).alias("first")
+    kept = classes.groupBy("class_key").agg(first).select("first.*").select(row_key(F.col("text_key")).alias("__row"))
+    # Rows that repeat id and text are one.
+    once = docs.withColumn("__row", row_key(text_key())).dropDuplicates(["__row"])
+    return like_documents(once.join(kept, "__row", "left_semi"), docs)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

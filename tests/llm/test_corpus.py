@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from clickforge.llm import (chat, decontamination, licenses, line_dedup, mixing, near_duplicates,
                             neighbours, repeats, suffixes, toxicity, warc)
 from clickforge.llm.components import connected_components
@@ -215,3 +216,11 @@ def test_repeats_every_64_bytes(spark):
     line = words(random.Random(8), 30)[:63] + "\n"
     rows = repeats.remove_repeats(spark.createDataFrame([(1, line * 10), (2, line * 10)], "doc_id long, text string")).collect()
     assert {r.doc_id: bytes(r.kept).decode() for r in rows} == {1: line, 2: ""}
+
+
+def test_one_row_of_each_class(spark):
+    rng = random.Random(9)
+    a, b, c, d = (words(rng, 60) for _ in range(4))
+    rows = [(1, a), (1, a), (1, a + " more"), (2, a), (None, b), (None, b), (None, b + " more"), (None, c), (3, d), (None, d), (4, None), (None, "")]
+    kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted((r.doc_id or 0, (r.text or "")[:99]) for r in kept) == sorted([(1, a[:99]), (0, b[:99]), (0, c[:99]), (3, d[:99]), (4, "")])
