@@ -29,13 +29,17 @@ EDIT_SHARE = 0.2      # word edits allowed, as a share of the item's words
 MIN_WORDS = 5         # shorter items are phrases that any text may hold
 SAMPLED = 4           # places of the embedding in a signature
 RECALL = 0.99
-AGREEMENT = 0.7       # share of embedding places that agree at the allowed edits
+# Share of embedding places that agree at the allowed edits, for windows up to a size; set from
+# simulated substitutions in items of up to 240 words. Longer windows agree less often.
+AGREEMENT = ((22, 0.68), (33, 0.64), (73, 0.57), (math.inf, 0.5))
 PAIR_BITS = 22
 _STRETCH = 64         # starts of windows that share one row
 
 
-def repeats(recall: float = RECALL) -> int:
-    return math.ceil(math.log(1 - recall) / math.log(1 - AGREEMENT ** SAMPLED))
+def repeats(size: int, recall: float = RECALL) -> int:
+    """How many signatures a window of ``size`` words needs."""
+    agreement = next(share for largest, share in AGREEMENT if size <= largest)
+    return math.ceil(math.log(1 - recall) / math.log(1 - agreement ** SAMPLED))
 
 
 def window_size(words: int) -> int:
@@ -79,7 +83,7 @@ def edit_distance_within(item: np.ndarray, text: np.ndarray) -> tuple[int, int]:
     return int(row.min()), int(row.argmin())
 
 
-def _items(rounds: int):
+def _items(recall: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, hashes, sizes, labels, pairs = batch.column("item_id"), [], [], [], []
@@ -90,7 +94,7 @@ def _items(rounds: int):
                     size = window_size(len(own)) if len(own) >= MIN_WORDS else 0
                     hashes.append(own.tobytes())
                     sizes.append(size)
-                    labels.append(signatures(own, np.zeros(1, np.int64), size, rounds)[0].view(np.int64) if size else [])
+                    labels.append(signatures(own, np.zeros(1, np.int64), size, repeats(size, recall))[0].view(np.int64) if size else [])
                     pairs.append(_pairs(own) if size else [])
             yield pa.RecordBatch.from_arrays(
                 [ids, pa.array(hashes, pa.binary()), pa.array(sizes, pa.int32()), pa.array(labels, pa.list_(pa.int64())),
@@ -98,8 +102,12 @@ def _items(rounds: int):
     return run
 
 
-def _stretches(sizes: list[int], known, rounds: int):
-    """Rows of neighbouring windows that may match an item, with the words around them."""
+def _stretches(sizes: list[tuple[int, int]], known, recall: float):
+    """Rows of neighbouring windows that may match an item, with the words around them.
+
+    ``sizes`` has each window size with the words of its longest item, since all edits of an
+    item may lie in its window.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table_of_pairs = np.unpackbits(np.frombuffer(known.value, np.uint8)).view(bool)
         for batch in batches:
@@ -112,8 +120,8 @@ def _stretches(sizes: list[int], known, rounds: int):
                 np.cumsum(table_of_pairs[_pairs(words.hash)], out=hits[1:-1])
                 hits[-1] = hits[-2]
                 owner = None
-                for size in sizes:
-                    needed = size - 1 - 2 * int(EDIT_SHARE * size)
+                for size, longest in sizes:
+                    needed = size - 1 - 2 * int(EDIT_SHARE * longest)
                     starts = np.flatnonzero(hits[size - 1:-1] - hits[:-size] >= needed)
                     if not len(starts):
                         continue
@@ -121,7 +129,7 @@ def _stretches(sizes: list[int], known, rounds: int):
                     starts = starts[owner[starts] == owner[starts + size - 1]]
                     if not len(starts):
                         continue
-                    labels = signatures(words.hash, starts, size, rounds).view(np.int64)
+                    labels = signatures(words.hash, starts, size, repeats(size, recall)).view(np.int64)
                     cuts = [0, *(np.flatnonzero((np.diff(starts) > 1) | (np.diff(owner[starts]) > 0)) + 1), len(starts)]
                     for a, b in zip(cuts[:-1], cuts[1:]):
                         for at in range(a, b, _STRETCH):
@@ -165,13 +173,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = RECALL) ->
     Items of under five words, null and empty ones too, are not looked for. Repeated rows
     of documents or items give one result.
     """
-    spark, rounds = docs.sparkSession, repeats(recall)
+    spark = docs.sparkSession
     id_type = benchmark.schema["item_id"].dataType.simpleString()
     items = (benchmark.select("item_id", "text").distinct().mapInArrow(
-        _items(rounds), f"item_id {id_type}, words binary, size int, labels array<bigint>, pairs array<bigint>")
+        _items(recall), f"item_id {id_type}, words binary, size int, labels array<bigint>, pairs array<bigint>")
         .where("size > 0").checkpoint())
     # Sizes grow by half each, so even long items need few. The table has 64 K rows at most.
-    sizes = sorted(r.size_ for r in items.select(F.col("size").alias("size_")).distinct().collect())
+    longest = F.max(F.octet_length("words") / 8).cast("int")
+    sizes = sorted(tuple(r) for r in items.groupBy("size").agg(longest).collect())
     slots = items.select(F.explode("pairs").alias("p")).groupBy(F.floor(F.col("p") / 64).alias("slot")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(p % 64 as int))")).alias("bits")).collect()
     bits = np.zeros(1 << (PAIR_BITS - 6), np.int64)
@@ -181,7 +190,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, recall: float = RECALL) ->
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     stretches = docs.select("doc_id", "text", text_key().alias("text_key")).mapInArrow(
-        _stretches(sizes, known, rounds), f"doc_id {doc_type}, text_key string, first_word bigint, size int, near binary, "
+        _stretches(sizes, known, recall), f"doc_id {doc_type}, text_key string, first_word bigint, size int, near binary, "
         "labels array<bigint>").checkpoint()
     place = ["text_key", "first_word", "size"]
     met = (stretches.select(*place, F.explode("labels").alias("label"))

@@ -224,3 +224,17 @@ def test_one_row_of_each_class(spark):
     rows = [(1, a), (1, a), (1, a + " more"), (2, a), (None, b), (None, b), (None, b + " more"), (None, c), (3, d), (None, d), (4, None), (None, "")]
     kept = corpus_pipeline.keep_one_of_each(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
     assert sorted((r.doc_id or 0, (r.text or "")[:99]) for r in kept) == sorted([(1, a[:99]), (0, b[:99]), (0, c[:99]), (3, d[:99]), (4, "")])
+
+
+def test_leaks_at_the_limit(spark):
+    rng = random.Random(6)
+    items = [words(rng, n) for n in (20, 25, 30, 40, 48) for _ in range(80)]
+    docs = []
+    for i, item in enumerate(items):
+        edited = item.split()
+        for k in rng.sample(range(len(edited)), len(edited) // 5):
+            edited[k] = "other"
+        docs.append((i, f"{words(rng, 40)} {' '.join(edited)} {words(rng, 40)}"))
+    found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    assert len({r.doc_id for r in found.collect() if r.doc_id == r.item_id}) >= 0.99 * len(items)
