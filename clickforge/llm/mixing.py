@@ -5,7 +5,8 @@ sequence, and the cumulative shares of the sources map that point to a source: a
 number of slots each source has had its share, to within a few slots. Each source is an
 endless stream of its shuffled documents, cut into blocks of equally many words; the n-th
 slot of a source takes the n-th block of its stream. A source that is asked for more than
-it holds starts over, three times at most.
+it holds starts over, three times at most. Each source's last block is cut where its words
+reach the target; sources that the schedule leaves short get their last slots after it.
 """
 
 from __future__ import annotations
@@ -114,7 +115,7 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     ``mix`` has a row per slot and document piece: (slot, source, doc_id, from_word,
     n_words). ``documents`` has (doc_id, size, source_size, target, taken), a row per input
     row. ``slots`` bounds the schedule's length: blocks hold all words over ``slots``, one
-    word at least. Null sources are one source, null texts have no words; rows that repeat
+    word at least. Slots after the schedule may leave out numbers. Null sources are one source, null texts have no words; rows that repeat
     each other are documents of their own. An empty table gives empty results.
     """
     sized = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0))
@@ -123,34 +124,49 @@ def mix_documents(docs: DataFrame, weights: tuple[float, ...] = (5.0, 2.0, 1.0),
     shares = targets(sizes, max_epochs).checkpoint()
     total = shares.agg(F.sum("source_size")).first()[0] or 0
     block = max(1, -(-total // slots))
-    turns = schedule(shares, -(-total // block))
+    slots = -(-total // block)
+    turns = schedule(shares, slots).checkpoint()
     streams = shuffled_streams(sized).checkpoint()
 
-    blocks = F.ceil(F.col("source_size") / block)
-    sizes_of = shares.select(F.col("source").alias("__from"), "source_size", "target")
-    drawn = (turns.join(sizes_of, F.col("source").eqNullSafe(F.col("__from")))
-             .where(F.col("turn") < max_epochs * blocks)
-             .select("slot", "source", (F.col("turn") % blocks).alias("block")))
+    size, wanted, turn = F.col("source_size"), F.col("wanted"), F.col("turn")
+    blocks = F.ceil(size / block)
+    sizes_of = shares.select(F.col("source").alias("__from"), "source_size", "target", F.round("target").cast("long").alias("wanted"))
+    # Turns that bring a source to its target, and those that the schedule doesn't have.
+    numbered = dense_codes(shares.where("target > 0").withColumn("__none", F.col("source").isNull()), ["__none", "source"], "__n")
+    had = turns.groupBy(F.col("source").alias("__had")).agg(F.count(F.lit(1)).alias("had"))
+    needed = F.floor((wanted - 1) / size) * blocks + F.floor((wanted - 1) % size / block) + 1
+    late = (numbered.select("source", "__n").join(sizes_of, F.col("source").eqNullSafe(F.col("__from")))
+            .join(had, F.col("source").eqNullSafe(F.col("__had")) & F.col("had").isNotNull(), "left")
+            .withColumns({"had": F.coalesce("had", F.lit(0)).cast("long"), "needed": needed.cast("long")})
+            .where("wanted > 0 and needed > had").withColumn("turn", F.explode(F.sequence("had", F.col("needed") - 1)))
+            .select((slots + (turn - F.col("had")) * shares.count() + F.col("__n")).alias("slot"), "source", "turn"))
+    before = F.floor(turn / blocks) * size + turn % blocks * block
+    drawn = (turns.unionByName(late).join(sizes_of, F.col("source").eqNullSafe(F.col("__from")))
+             .withColumn("words", F.least(wanted - before, F.lit(block))).where("words > 0")
+             .select("slot", "source", (turn % blocks).alias("block"), "words"))
     pieces = (streams.where("size > 0")
               .withColumn("block", F.explode(F.sequence(F.floor(F.col("start") / block),
                                                         F.floor((F.col("start") + F.col("size") - 1) / block))))
               .withColumn("from_word", F.greatest(F.col("block") * block - F.col("start"), F.lit(0)))
               .withColumn("n_words", F.least((F.col("block") + 1) * block - F.col("start"), F.col("size"))
-                          - F.col("from_word")))
+                          - F.col("from_word"))
+              .withColumn("ahead", F.col("start") + F.col("from_word") - F.col("block") * block))
     right = pieces.withColumnsRenamed({"source": "__source", "block": "__block"})
     same = F.col("source").eqNullSafe(F.col("__source")) & (F.col("block") == F.col("__block"))
-    mix = drawn.join(right, same).select("slot", "source", "doc_id", "from_word", "n_words", "__shard", "place")
+    used = F.least(F.col("n_words"), F.col("words") - F.col("ahead"))  # a cut block ends inside its pieces
+    mix = (drawn.join(right, same & (F.col("ahead") < F.col("words")))
+           .select("slot", "source", "doc_id", "from_word", used.alias("n_words")))
 
-    uses = drawn.groupBy("source", "block").agg(F.count(F.lit(1)).alias("uses"))
+    uses = drawn.groupBy("source", "block", "words").agg(F.count(F.lit(1)).alias("uses"))
     row = ["source", "__shard", "place"]
-    taken = (uses.join(right, same).groupBy(*row).agg(F.sum(F.col("uses") * F.col("n_words")).alias("taken"))
+    taken = (uses.join(right, same & (F.col("ahead") < F.col("words"))).groupBy(*row).agg(F.sum(F.col("uses") * used).alias("taken"))
              .withColumnsRenamed({c: f"__t_{c}" for c in row}))
     matched = [F.col(c).eqNullSafe(F.col(f"__t_{c}")) for c in row]
     documents = (streams.join(taken, matched[0] & matched[1] & matched[2], "left")
                  .join(sizes_of, F.col("source").eqNullSafe(F.col("__from")))
                  .select("doc_id", "source", "size", F.col("source_size").cast("long"), "target",
                          F.coalesce("taken", F.lit(0)).cast("long").alias("taken")))
-    return mix.drop("__shard", "place"), documents
+    return mix, documents
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:

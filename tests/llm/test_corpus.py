@@ -238,3 +238,15 @@ def test_leaks_at_the_limit(spark):
     found = decontamination.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
                                        spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
     assert len({r.doc_id for r in found.collect() if r.doc_id == r.item_id}) >= 0.99 * len(items)
+
+
+def test_mix_with_a_small_source(spark):
+    rng = random.Random(7)
+    rows = [(i, words(rng, 100), "small" if i < 2 else None if i < 4 else f"large{i % 2}") for i in range(200)]
+    mix, documents = mixing.mix_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"), slots=20)
+    taken, targets = {}, {}
+    for r in documents.collect():
+        taken[r.source], targets[r.source] = taken.get(r.source, 0) + r.taken, r.target
+    assert all(abs(taken[s] - targets[s]) <= 0.5 for s in targets) and len(targets) == 4
+    drawn = {r.source: r.n for r in mix.groupBy("source").agg({"n_words": "sum"}).withColumnRenamed("sum(n_words)", "n").collect()}
+    assert drawn == taken
