@@ -108,9 +108,8 @@ def _windows(level: int, length: int):
                 inside = np.cumsum(inside)[:len(words) - length + 1] > 0
                 key = _least(window_hashes(words, level), length - level + 1)
                 new = np.ones(len(key), bool)
-                if level < length:
-                    text = np.repeat(np.arange(len(counts)), counts)[:len(key)]
-                    new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+                text = np.repeat(np.arange(len(counts)), counts)[:len(key)]
+                new[1:] = (key[1:] != key[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
                 low = np.flatnonzero(new)
                 high = np.append(low[1:], len(key))
                 low, high = low[inside[low]], high[inside[low]]
@@ -148,7 +147,9 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         texts = docs if alive is None else docs.join(alive, ["doc", "tie"])
         windows = _windows(level, length)(texts)
         shared = windows.groupBy("key", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-        found = windows.join(shared.select("key", "check", "first"), ["key", "check"])
+        # Joined on one column of both, the aggregate is dealt anew, and hot keys can be split.
+        both = F.struct("key", "check").alias("both")
+        found = windows.select(both, "doc", "tie", "low", "high").join(shared.select(both, "first"), "both")
         if level == length:
             found = found.where("doc > first")
         runs = found.groupBy("doc", "tie").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
