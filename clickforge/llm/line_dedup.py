@@ -2,8 +2,9 @@
 
 Every three consecutive lines of a text make a window. A window that also occurs earlier
 (in a document with a smaller id, or higher up in the same one) is a repeat, and the lines
-under repeated windows are removed. A passage of three lines or more therefore stays where
-it first occurs and goes everywhere else, whereas single common lines are left alone.
+under repeated windows are removed, except for lines that also lie under the first place of a
+window with repeats. A passage of three lines or more therefore stays whole where it first
+occurs, even if a copy overlaps it, and goes everywhere else. Single common lines are left alone.
 
 Windows travel as two 64-bit hashes. Their first places come from an aggregate that
 combines before the shuffle, so a window shared by a third of the corpus is one row per
@@ -36,7 +37,11 @@ def _windows(lines):
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_key, runs): the line ranges [start, stop) that repeat earlier lines."""
+    """(doc_id, text_key, runs) of texts that repeat earlier lines.
+
+    ``runs`` are line ranges [start, stop): repeats, and with ``first`` the first places of
+    windows with repeats, which stay.
+    """
     places = (docs.select("doc_id", text_key().alias("text_key"),
                           F.explode(_windows(F.split("text", "\n"))).alias("w"))
               .where(F.col("w").isNotNull())
@@ -45,14 +50,14 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     place = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_key", "pos")
     first = (places.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"))
              .where(F.col("first") != F.col("last")).select("a", "b", "first"))
-    later = places.join(first, ["a", "b"]).where(place > F.col("first")) \
-                  .select("doc_id", "text_key", "pos").distinct()
-    own = Window.partitionBy("doc_id", "text_key").orderBy("pos")
-    return (later.withColumn("island", F.col("pos") - F.row_number().over(own))
-            .groupBy("doc_id", "text_key", "island")
+    found = places.join(first, ["a", "b"]).select("doc_id", "text_key", "pos", (place == F.col("first")).alias("first")).distinct()
+    own = Window.partitionBy("doc_id", "text_key", "first").orderBy("pos")
+    return (found.withColumn("island", F.col("pos") - F.row_number().over(own))
+            .groupBy("doc_id", "text_key", "first", "island")
             .agg(F.min("pos").alias("start"), (F.max("pos") + 3).alias("stop"))
             .groupBy("doc_id", "text_key")
-            .agg(F.collect_list(F.struct("start", "stop")).alias("runs")))
+            .agg(F.collect_list(F.struct("start", "stop", "first")).alias("runs"))
+            .where(F.exists("runs", lambda r: ~r["first"])))
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
@@ -68,7 +73,8 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     joined = docs.join(runs, docs["doc_id"].eqNullSafe(runs["__run_doc"])
                        & (text_key() == runs["__run_key"]), "left")
     lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda _, i: ~F.exists("__runs", lambda r: (i >= r.start) & (i < r.stop)))
+    under = lambda i, first: F.exists("__runs", lambda r: (r["first"] == first) & (i >= r.start) & (i < r.stop))
+    kept = F.filter(lines, lambda _, i: under(i, True) | ~under(i, False))
     cut = F.col("__runs").isNotNull()
     return (joined.withColumns({
         "n_lines": F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)),

@@ -28,7 +28,7 @@ SHORTEST_WORD, RAREST_WORD = 5, 3
 SYMBOLS = 8
 TABLE_BITS = 27
 HELD_WORDS = 1 << 18         # distinct words that a task counts before it sends them on
-HELD_KEYS = 1 << 21          # neighbours built at once
+HELD_KEYS = 1 << 19          # neighbours built at once
 _BASE = 0x9E3779B97F4A7C15
 # Words are runs of A-Z, a-z and the Latin-1 letters from U+00C0 on, the signs between them included.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))

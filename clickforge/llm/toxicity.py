@@ -20,15 +20,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from clickforge.llm.common import table
 from clickforge.llm.words import CODES, split_words, text_runs
 
 PREFIXES = (4, 5, 6)           # bytes of a word's beginning
 MAX_LABELLED = 50_000          # labelled rows that the model is fitted on
-MAX_ENTRIES = 200_000          # entries of the word list
 THRESHOLD = 0.3
+RUN_BYTES = 1 << 20             # text that a task works on at once
 LOOK_ALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "7": "t", "@": "a", "$": "s", "!": "i", "|": "il"}
 BOUNDARY = 3.0                 # cost of a gap that ends a word; letters set apart have more gaps inside words
 _KINDS = 28                    # gap, a to z, any other letter
@@ -42,7 +41,7 @@ _CACHED = 40                   # characters of a token that is remembered with i
 def _count_letters(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     total = np.zeros(_KINDS ** 3, np.int64)
     for batch in batches:
-        for _, data, _ in text_runs(batch.column("text"), 1 << 20):
+        for _, data, _ in text_runs(batch.column("text"), RUN_BYTES):
             kind = _KIND[data]
             total += np.bincount(kind[:-2] * _KINDS ** 2 + kind[1:-1] * _KINDS + kind[2:], minlength=len(total))
     slots = np.flatnonzero(total)
@@ -160,7 +159,7 @@ def _count_beginnings(model):
         features = _features(model.value)
         for batch in batches:
             toxic = batch.column("toxic").to_numpy() > 0
-            for row, data, offsets in text_runs(batch.column("text"), 16 << 20):
+            for row, data, offsets in text_runs(batch.column("text"), RUN_BYTES):
                 first, hashes = features(data, offsets)
                 own = [np.unique(hashes[:, a:b]) for a, b in zip(first[:-1], first[1:])]
                 here = np.repeat(toxic[row:row + len(own)], [len(x) for x in own])
@@ -172,30 +171,39 @@ def _count_beginnings(model):
 
 
 def _evidence(model, names, weights):
-    """Adds three numbers per text: its strongest entry, the mean of three, how many are strong."""
+    """A function from an Arrow array of texts to three numbers each: the strongest entry, the
+    mean of three, how many are strong."""
+    features = _features(model.value)
+    listed, value = names.value, weights.value
+    maybe = np.zeros(1 << 20, bool)
+    maybe[listed & np.uint64((1 << 20) - 1)] = True
+
+    def run(texts: pa.Array) -> np.ndarray:
+        out = np.zeros((len(texts), 3))
+        for row, data, offsets in text_runs(texts, RUN_BYTES):
+            first, hashes = features(data, offsets)
+            best = np.zeros(hashes.shape[1])
+            for own in hashes:
+                at = np.flatnonzero(maybe[own & np.uint64((1 << 20) - 1)])
+                slot = np.minimum(np.searchsorted(listed, own[at]), max(len(listed) - 1, 0))
+                good = listed[slot] == own[at] if len(listed) else np.zeros(len(at), bool)
+                best[at[good]] = np.maximum(best[at[good]], value[slot[good]])
+            hit = np.flatnonzero(best)
+            text = np.searchsorted(first, hit, "right") - 1
+            for a, b in _runs(text):
+                _, one = np.unique(hashes[-1, hit[a:b]], return_index=True)  # a word counts once
+                top = np.sort(best[hit[a:b]][one])[::-1]
+                out[row + text[a]] = top[0], top[:3].sum() / 3, math.log1p((top > 4).sum())
+        return out
+    return run
+
+
+def _labelled_evidence(model, names, weights):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features = _features(model.value)
-        listed, value = names.value, weights.value
-        maybe = np.zeros(1 << 20, bool)
-        maybe[listed & np.uint64((1 << 20) - 1)] = True
+        weigh = _evidence(model, names, weights)
         for batch in batches:
-            out = np.zeros((batch.num_rows, 3))
-            for row, data, offsets in text_runs(batch.column("text")):
-                first, hashes = features(data, offsets)
-                best = np.zeros(hashes.shape[1])
-                for own in hashes:
-                    at = np.flatnonzero(maybe[own & np.uint64((1 << 20) - 1)])
-                    slot = np.minimum(np.searchsorted(listed, own[at]), max(len(listed) - 1, 0))
-                    good = listed[slot] == own[at] if len(listed) else np.zeros(len(at), bool)
-                    best[at[good]] = np.maximum(best[at[good]], value[slot[good]])
-                hit = np.flatnonzero(best)
-                text = np.searchsorted(first, hit, "right") - 1
-                for a, b in _runs(text):
-                    _, one = np.unique(hashes[-1, hit[a:b]], return_index=True)  # a word counts once
-                    top = np.sort(best[hit[a:b]][one])[::-1]
-                    out[row + text[a]] = top[0], top[:3].sum() / 3, math.log1p((top > 4).sum())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(c) for c in out.T)],
-                                             [*batch.schema.names, "__top", "__three", "__many"])
+            yield pa.RecordBatch.from_arrays([batch.column("toxic").cast(pa.float64()), *map(pa.array, weigh(batch.column("text")).T)],
+                                             ["toxic", "top", "three", "many"])
     return run
 
 
@@ -235,17 +243,21 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, score_col: str = "score
     bad, good = (n.t or 0) + 1, n["all"] - (n.t or 0) + 1
     # The last term holds back beginnings seen in few toxic texts.
     weight = F.log((F.col("t") + 0.5) / bad) - F.log((F.col("c") + 0.5) / good) - 1 / F.sqrt("t")
-    entries = counted.where("t > 2").withColumn("w", weight).where("w > 2").orderBy(F.desc("w"), "name").limit(MAX_ENTRIES).collect()
+    entries = counted.where("t > 2").withColumn("w", weight).where("w > 2").collect()  # bounded by the labelled rows
     entries = np.array(sorted((e.name & (1 << 64) - 1, e.w) for e in entries), [("n", np.uint64), ("w", float)])
     names, weights = (spark.sparkContext.broadcast(entries[c].copy()) for c in "nw")
 
-    shown = [StructField(c, DoubleType()) for c in ("__top", "__three", "__many")]
-    weigh = lambda frame: frame.mapInArrow(_evidence(model, names, weights), StructType([*frame.schema.fields, *shown]))
-    seen = weigh(tune).select("toxic", "__top", "__three", "__many").collect()  # MAX_LABELLED rows at most
-    seen = np.array(seen, float).reshape(-1, 4)
-    beta = [float(b) for b in _fit_logistic(seen[:, 1:], seen[:, 0])]
-    z = sum((F.col(c) * b for c, b in zip(("__top", "__three", "__many"), beta[1:])), F.lit(beta[0]))
-    return weigh(docs).withColumn(score_col, 1 / (1 + F.exp(-z))).drop("__top", "__three", "__many")
+    seen = tune.mapInArrow(_labelled_evidence(model, names, weights), "toxic double, top double, three double, many double")
+    seen = np.array(seen.collect(), float).reshape(-1, 4)  # MAX_LABELLED rows at most
+    beta = _fit_logistic(seen[:, 1:], seen[:, 0])
+
+    @F.arrow_udf("double")
+    def score(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        weigh = _evidence(model, names, weights)
+        for some in texts:
+            yield pa.array(1 / (1 + np.exp(-(beta[0] + weigh(some) @ beta[1:]))))
+
+    return docs.withColumn(score_col, score("text"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, held_out: int = 2, limit: int = MAX_LABELLED) -> DataFrame:

@@ -8,12 +8,15 @@ largest page id is the ``response``; the others are ``revisit`` records that ref
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge.llm.common import table
 from clickforge.session import new_work_dir
 
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HEX32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 
@@ -25,13 +28,15 @@ def base32_sha1(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _HEX32, _BASE32)
 
 
-def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> None:
+def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0, captured: datetime.datetime | None = None) -> None:
     """Write (page_id, url, html) as ``path``/payloads and ``path``/headers.
 
     Null html is an empty payload, a null url an empty target. Rows that repeat each other
     are captures of their own: the first is the response if it has the largest id, the rest
-    revisit it. Payloads under ``min_revisit_bytes`` always make responses.
+    revisit it. Payloads under ``min_revisit_bytes`` always make responses. ``captured`` is the
+    time of the captures, by default that of the run.
     """
+    date = (captured or datetime.datetime.now(datetime.timezone.utc)).astimezone(datetime.timezone.utc)
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     captures = pages.select("page_id", "url", payload.alias("payload")) \
                     .withColumn("digest", F.sha2("payload", 256))
@@ -55,11 +60,14 @@ def write_archive(pages: DataFrame, path: str, min_revisit_bytes: int = 0) -> No
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(F.col("response"), "response").otherwise("revisit")),
         line("WARC-Record-ID", name(F.col("page_id"), url, F.col("copy").cast("string"))),
+        line("WARC-Date", F.lit(f"{date:%Y-%m-%dT%H:%M:%SZ}")),
         line("WARC-Target-URI", F.regexp_replace(url, r"[\r\n]", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
         F.when(F.col("response"), F.lit("")).otherwise(F.concat(
+            line("WARC-Profile", F.lit(SAME_PAYLOAD)),
             line("WARC-Refers-To", name(F.col("last.page_id"), F.col("last.url"), F.lit("1"))),
             line("X-Refers-To-Page", F.coalesce(F.col("last.page_id").cast("string"), F.lit(""))))),
+        line("Content-Type", F.lit("text/html")),
         line("Content-Length", F.col("length").cast("string")),
         F.lit("\r\n"))
     each.select("page_id", "digest", F.encode(header, "UTF-8").alias("header")).write.parquet(f"{path}/headers")
