@@ -11,8 +11,12 @@ Only the per-round AUC curve (at most the round cap) and a few scalars reach the
 from __future__ import annotations
 
 import os
+import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,12 +24,15 @@ from pyspark.sql import functions as F
 from clickforge import config
 from clickforge.ml_run_cache import run_cache
 from clickforge.operators import boosting
-from clickforge.operators.metrics import best_threshold, threshold_curve
+from clickforge.operators.metrics import best_threshold, roc_auc, threshold_curve
 from clickforge.plans.feature_jobs import FULL, FeatureConfig, click_feature_matrix, feature_columns
 from clickforge.session import checkpoint_root, new_work_dir
 from clickforge.sources import tables
 from clickforge.sources.sinks import write_prediction_files
 
+ABLATION_ROUNDS = 40
+FITS_AT_A_TIME = 3
+
 
 @dataclass
 class ModelRun:
@@ -41,13 +48,23 @@ class ModelRun:
     training_loss: DataFrame  # (round, log_loss) of the second model on all labelled rows
 
 
+def model_inputs(spark: SparkSession, base_dir: str, cfg: FeatureConfig, params: boosting.BoostParams, valid_day) -> DataFrame:
+    """The feature matrix with a label, category values replaced by click rates; built once per session."""
+    def build() -> DataFrame:
+        codes = list(cfg.code_columns)
+        feats = click_feature_matrix(spark, base_dir, cfg).withColumn("label", F.col("target").cast("double")).checkpoint()
+        rates = boosting.category_rates(feats.select("id", "day", "label", *codes), codes, valid_day, params.rate_strength)
+        return feats.drop(*codes).join(rates, "id").checkpoint()
+    key = (checkpoint_root(spark), tables.stored_files(spark, base_dir, "train_impressions", "test_impressions"),
+           "inputs", cfg, params.rate_strength, valid_day)
+    return run_cache(key, build)
+
+
 def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
                  params: boosting.BoostParams, valid_day) -> ModelRun:
     work = new_work_dir(spark, "click_model")
     names, codes = feature_columns(cfg), list(cfg.code_columns)
-    feats = click_feature_matrix(spark, base_dir, cfg).withColumn("label", F.col("target").cast("double")).checkpoint()
-    rates = boosting.category_rates(feats.select("id", "day", "label", *codes), codes, valid_day, params.rate_strength)
-    data = feats.drop(*codes).join(rates, "id").checkpoint()
+    data = model_inputs(spark, base_dir, cfg, params, valid_day)
     in_train = F.col("split") == "train"
     fit_rows = boosting.assemble(data.where(in_train & (F.col("day") < F.lit(valid_day))), names)
     valid = boosting.assemble(data.where(in_train & (F.col("day") == F.lit(valid_day))), names)
@@ -127,3 +144,40 @@ def feature_importance_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
 def refit_training_loss(spark: SparkSession, base_dir: str) -> DataFrame:
     """(round, log_loss): how the final fit still improves on its labelled rows."""
     return click_model_run(spark, base_dir).training_loss
+
+
+def feature_family(name: str) -> str | None:
+    """The family that a feature of the matrix belongs to; None for codes, counts and times."""
+    marks = {"_prev_day_": "history", "_emb_": "embeddings"}
+    if name.startswith("cross_"):
+        return "crosses"
+    if name.endswith("_exposure_ts_gap"):
+        return "prev_gaps" if re.search(r"_prev\d+_exposure_ts_gap$", name) else "next_gaps"
+    return next((family for mark, family in marks.items() if mark in name), None)
+
+
+def feature_family_ablation(spark: SparkSession, base_dir: str, cfg: FeatureConfig = FULL, params: boosting.BoostParams = boosting.BoostParams(),
+                            valid_day=config.VALIDATION_DAY, rounds: int = ABLATION_ROUNDS) -> DataFrame:
+    """(left_out, features, auc, auc_drop): validation AUC without each feature family, and with all ('none').
+
+    Every model has the same rows, settings, seed and number of rounds. They are fitted side by
+    side on one stored matrix and differ only in the features that they are shown.
+    """
+    names = feature_columns(cfg)
+    families = [feature_family(n) for n in names]
+    data = model_inputs(spark, base_dir, cfg, params, valid_day).where("split = 'train'")
+    rows = boosting.assemble(data, names, keep=("id", "label", "day")).withColumnRenamed("features", "all_features").checkpoint()
+    fit_rows, valid = rows.where(F.col("day") < F.lit(valid_day)), rows.where(F.col("day") == F.lit(valid_day))
+
+    def score(left_out: str) -> DataFrame:
+        shown = [n for n, family in enumerate(families) if family != left_out]
+        slicer = VectorSlicer(inputCol="all_features", outputCol="features", indices=shown)
+        model = boosting.fit(slicer.transform(fit_rows).select("id", "label", "features"), rounds, params)
+        scored = model.transform(slicer.transform(valid)).select("label", vector_to_array("probability")[1].alias("score"))
+        return roc_auc(scored).select(F.lit(left_out).alias("left_out"), F.lit(len(shown)).alias("features"), "auc").checkpoint()
+
+    with ThreadPoolExecutor(FITS_AT_A_TIME) as pool:
+        parts = list(pool.map(score, ["none", *dict.fromkeys(filter(None, families))]))
+    whole = parts[0].select(F.col("auc").alias("__whole"))
+    return reduce(DataFrame.union, parts).crossJoin(F.broadcast(whole)).select(
+        "left_out", "features", "auc", (F.col("__whole") - F.col("auc")).alias("auc_drop"))

@@ -49,7 +49,7 @@ def device_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def table_column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    parts = [column_profile(spark.read.parquet(tables.table_path(base_dir, name)), name)
+    parts = [column_profile(tables.stored_table(spark, base_dir, name), name)
              for name in SCHEMAS]
     out = parts[0]
     for p in parts[1:]:

@@ -18,14 +18,17 @@ CSV_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "ignoreLeadingW
 
 
 def read_delivery(spark: SparkSession, path: str, schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    """(rows in ``schema``, broken records as (record)) of the CSV files at ``path``."""
+    """(rows in ``schema``, broken records as (record), their raw text) of the CSV files at ``path``.
+
+    Columns are matched by header name; those that ``schema`` doesn't name are left out, and
+    those that the files lack are null.
+    """
     names = spark.read.options(**CSV_OPTIONS).csv(path).columns
-    texts = T.StructType([T.StructField(n, T.StringType()) for n in [*names, "__broken"]])
-    raw = spark.read.options(**CSV_OPTIONS, columnNameOfCorruptRecord="__broken").schema(texts).csv(path)
-    typed = {f.name: F.col(f.name).try_cast(f.dataType) for f in schema.fields}
-    misfit = F.lit(False)
-    for name, value in typed.items():
-        misfit = misfit | (F.col(name).isNotNull() & value.isNull())
-    broken = F.col("__broken").isNotNull() | misfit
-    record = F.coalesce("__broken", F.to_csv(F.struct(*names)))
-    return raw.where(~broken).select(*[v.alias(n) for n, v in typed.items()]), raw.where(broken).select(record.alias("record"))
+    types = {f.name: f.dataType for f in schema.fields}
+    stored = T.StructType([*[T.StructField(n, types.get(n, T.StringType())) for n in names], T.StructField("__broken", T.StringType())])
+    # Every field is parsed, whatever a job selects, so that a record is broken for all jobs or none.
+    read = spark.read.options(**CSV_OPTIONS, columnPruning=False, columnNameOfCorruptRecord="__broken").schema(stored).csv(path)
+    typed = [F.col(f.name) if f.name in names else F.lit(None).cast(f.dataType).alias(f.name) for f in schema.fields]
+    # Spark reads the raw text only together with another column, so the filter names one.
+    broken = F.col("__broken").isNotNull() & (F.length(F.coalesce(F.col(names[0]).cast("string"), F.lit(""))) >= 0)
+    return read.where("__broken is null").select(*typed), read.where(broken).select(F.col("__broken").alias("record"))

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 
 def with_ordinal(template: DataFrame, name: str = "__ord") -> DataFrame:
-    """Tag rows of a table read from Parquet with their file and position, in stored order."""
-    return template.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias(name))
+    """Tag rows of a table just read with their file, their part of it and a number that grows along it."""
+    return template.select("*", F.struct("_metadata.file_path", "_metadata.file_block_start",
+                                         F.monotonically_increasing_id().alias("row")).alias(name))
 
 
 def fill_template(template: DataFrame, scored: DataFrame, threshold: float) -> DataFrame:

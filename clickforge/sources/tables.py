@@ -35,6 +35,13 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return frame.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def stored_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """An input table with the types it is stored in; CSV files have the declared ones."""
+    if input_format(spark) == "csv":
+        return read_table(spark, base_dir, name)
+    return spark.read.parquet(table_path(base_dir, name))
+
+
 def stored_files(spark: SparkSession, base_dir: str, *names: str) -> frozenset:
     """Path, size and time of the tables' files: equal as long as no file changes."""
     facts = ["_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time"]
