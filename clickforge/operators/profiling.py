@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clickforge.operators.quantiles import interpolated_quantiles
+
 
 SPARK_TYPE_NAMES = {
     T.StringType: "string", T.IntegerType: "int", T.LongType: "long", T.DoubleType: "double",
@@ -61,10 +63,7 @@ def density_histograms(values: DataFrame, max_bins: int = 50) -> DataFrame:
     bin; floor(sqrt(n)) bins when the IQR is 0. Each bin is [lo, hi), the last closed.
     """
     counted = values.groupBy("source", "v").agg(F.count(F.lit(1)).alias("__c"))
-    stats = counted.groupBy("source").agg(
-        F.sum("__c").alias("n"), F.min("v").alias("mn"), F.max("v").alias("mx"),
-        F.percentile(F.col("v"), F.lit(0.25), F.col("__c")).alias("q1"),
-        F.percentile(F.col("v"), F.lit(0.75), F.col("__c")).alias("q3"))
+    stats = interpolated_quantiles(counted, {"q1": 0.25, "q3": 0.75})
     iqr = F.col("q3") - F.col("q1")
     fd_width = 2 * iqr * F.pow(F.col("n").cast("double"), F.lit(-1.0 / 3.0))
     bins = F.when(iqr > 0, F.least(F.lit(max_bins), F.greatest(
@@ -107,7 +106,7 @@ def kernel_density(values: DataFrame, points: int = 100, reach: float = 3.0) ->
     grid = stats.select("source", "n", "h", F.explode(F.sequence(F.lit(0), F.lit(points - 1))).alias("point"),
                         "lo", "hi")
     grid = grid.withColumn("x", F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1))
-    pairs = grid.join(counted, "source")
+    pairs = counted.join(F.broadcast(grid), "source")   # a few rows per source
     z = (F.col("x") - F.col("v")) / F.col("h")
     kernel = F.exp(-0.5 * z * z) / (F.col("h") * F.lit(math.sqrt(2 * math.pi)))
     dens = pairs.groupBy("source", "point", "x", "n").agg(F.sum(F.col("__c") * kernel).alias("__s"))

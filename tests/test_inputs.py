@@ -6,11 +6,13 @@ All rows here are made up for the tests, the broken ones on purpose.
 from __future__ import annotations
 
 import os
+import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from clickforge.operators.gaps import exposure_gaps
-from clickforge.operators.quantiles import nearest_rank_quantiles
+from clickforge.operators.quantiles import interpolated_quantiles, nearest_rank_quantiles
 from clickforge.plans import ingest_jobs, report_jobs
 from clickforge.sources import schemas
 from clickforge.sources.delivery import read_delivery
@@ -89,3 +91,15 @@ def test_quantiles_across_bins(spark):
     for width in (7, 100_000):
         assert [tuple(r) for r in nearest_rank_quantiles(rows, "g", "v", (1, 50, 99), width).collect()] == [
             ("g", 100, 10, 500, 990)]
+
+
+def test_interpolated_quantiles(spark):
+    rng = random.Random(5)
+    values = {"a": [rng.choice([1.5, 2.0, 7.25, -3.0]) for _ in range(101)], "b": [rng.random() * 1e9 for _ in range(98)], "c": [4.0], "d": [0.1] * 6}
+    rows = spark.createDataFrame([(s, v) for s, own in values.items() for v in own], "source string, v double")
+    counts = rows.groupBy("source", "v").agg(F.count(F.lit(1)).alias("__c"))
+    for bins in (2, 1 << 14):
+        for r in interpolated_quantiles(counts, {"q1": 0.25, "q3": 0.75}, bins).collect():
+            own = values[r.source]
+            assert (r.n, r.mn, r.mx) == (len(own), min(own), max(own))
+            assert np.allclose([r.q1, r.q3], np.quantile(own, [0.25, 0.75]), rtol=1e-12)
