@@ -141,7 +141,9 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     spark, folder = docs.sparkSession, new_work_dir(docs.sparkSession, "passages")
     own = docs.select("doc", "tie", text_key().alias("text_key"))
     firsts = own.groupBy("text_key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
-    copies = own.join(firsts, "text_key").where("doc > first").select("doc", "tie").distinct()
+    alike = F.struct("text_key").alias("alike")   # not the aggregate's own key, so that hot texts can be split
+    copies = (own.select("doc", "tie", alike).join(firsts.select(alike, "first"), "alike")
+              .where("doc > first").select("doc", "tie").distinct())
     alive = None
     for level in _levels(length):
         texts = docs if alive is None else docs.join(alive, ["doc", "tie"])
