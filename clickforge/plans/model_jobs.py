@@ -25,6 +25,7 @@ from clickforge import config
 from clickforge.ml_run_cache import run_cache
 from clickforge.operators import boosting
 from clickforge.operators.metrics import best_threshold, roc_auc, threshold_curve
+from clickforge.plans.common import train_with_days
 from clickforge.plans.feature_jobs import FULL, FeatureConfig, click_feature_matrix, feature_columns
 from clickforge.session import checkpoint_root, new_work_dir
 from clickforge.sources import tables
@@ -46,6 +47,7 @@ class ModelRun:
     test_scores: DataFrame    # (id, probability)
     importance: DataFrame     # (feature, validation_splits, refit_splits, importance)
     training_loss: DataFrame  # (round, log_loss) of the second model on all labelled rows
+    valid_scores: DataFrame   # (id, label, score) of the best round on the validation day
 
 
 def model_inputs(spark: SparkSession, base_dir: str, cfg: FeatureConfig, params: boosting.BoostParams, valid_day) -> DataFrame:
@@ -85,6 +87,7 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
     curve = curve.where(F.col("round") <= last)
 
     scored = margins.select("id", "label", boosting.probability(F.get("margins", F.lit(best_round - 1))).alias("score"))
+    scored = scored.checkpoint()
     tuned = best_threshold(threshold_curve(scored)).first()
 
     # The second model sees all labelled days, so its category rates count them all.
@@ -104,7 +107,7 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
         "importance", (F.col("validation_splits") + F.col("refit_splits")) / 2).checkpoint(eager=True)
     return ModelRun(best_round, float(best["auc"]) if best is not None else float("nan"),
                     float(tuned["threshold"]), float(tuned["f1"]), float(tuned["positive_rate"]),
-                    rounds, curve, test_scores, importance, loss)
+                    rounds, curve, test_scores, importance, loss, scored)
 
 
 def click_model_run(spark: SparkSession, base_dir: str, cfg: FeatureConfig = FULL,
@@ -181,3 +184,29 @@ def feature_family_ablation(spark: SparkSession, base_dir: str, cfg: FeatureConf
     whole = parts[0].select(F.col("auc").alias("__whole"))
     return reduce(DataFrame.union, parts).crossJoin(F.broadcast(whole)).select(
         "left_out", "features", "auc", (F.col("__whole") - F.col("auc")).alias("auc_drop"))
+
+
+def segment_quality(scored: DataFrame, earlier: DataFrame) -> DataFrame:
+    """(segment, value, impressions, clicked, mean_probability, auc) of (deviceid, newsid, pos, label, score).
+
+    Segments are all rows, devices and articles that ``earlier`` holds or not, and each position.
+    """
+    rows = scored
+    for column in ("deviceid", "newsid"):
+        seen = earlier.select(F.col(column).alias("__seen")).distinct()
+        rows = rows.join(seen, F.col(column) == F.col("__seen"), "left").withColumn(
+            f"__{column}", F.when(F.col("__seen").isNotNull(), "known").otherwise("new")).drop("__seen")
+    segments = {"all": F.lit("all"), "device": F.col("__deviceid"), "article": F.col("__newsid"), "pos": F.col("pos").cast("string")}
+    entries = F.inline(F.array(*[F.struct(F.lit(name).alias("segment"), value.alias("value")) for name, value in segments.items()]))
+    rows = rows.select("label", "score", entries).checkpoint()
+    totals = rows.groupBy("segment", "value").agg(F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("label") == 1).alias("clicked"),
+                                                  F.avg("score").alias("mean_probability"))
+    return totals.join(roc_auc(rows, by=["segment", "value"]).select("segment", "value", "auc"), ["segment", "value"])
+
+
+def click_model_segment_report(spark: SparkSession, base_dir: str, valid_day=config.VALIDATION_DAY) -> DataFrame:
+    """Where the click model is weak: its quality on the validation day by device, article and position."""
+    run = click_model_run(spark, base_dir, valid_day=valid_day)
+    train = train_with_days(spark, base_dir).select("id", "day", "deviceid", "newsid", "pos")
+    scored = run.valid_scores.join(train.drop("day"), "id")
+    return segment_quality(scored, train.where(F.col("day") < F.lit(valid_day)))
