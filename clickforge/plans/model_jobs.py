@@ -50,11 +50,17 @@ class ModelRun:
     valid_scores: DataFrame   # (id, label, score) of the best round on the validation day
 
 
+def stored_matrix(spark: SparkSession, base_dir: str, cfg: FeatureConfig) -> DataFrame:
+    """The feature matrix with a label; built once per session."""
+    key = (checkpoint_root(spark), tables.stored_files(spark, base_dir, "train_impressions", "test_impressions"), "matrix", cfg)
+    return run_cache(key, lambda: click_feature_matrix(spark, base_dir, cfg).withColumn("label", F.col("target").cast("double")).checkpoint())
+
+
 def model_inputs(spark: SparkSession, base_dir: str, cfg: FeatureConfig, params: boosting.BoostParams, valid_day) -> DataFrame:
     """The feature matrix with a label, category values replaced by click rates; built once per session."""
     def build() -> DataFrame:
         codes = list(cfg.code_columns)
-        feats = click_feature_matrix(spark, base_dir, cfg).withColumn("label", F.col("target").cast("double")).checkpoint()
+        feats = stored_matrix(spark, base_dir, cfg)
         rates = boosting.category_rates(feats.select("id", "day", "label", *codes), codes, valid_day, params.rate_strength)
         return feats.drop(*codes).join(rates, "id").checkpoint()
     key = (checkpoint_root(spark), tables.stored_files(spark, base_dir, "train_impressions", "test_impressions"),
