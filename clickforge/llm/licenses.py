@@ -42,6 +42,30 @@ SENTENCES = {
                   "and the following disclaimer in the documentation and/or other materials provided with the distribution",
     "bsd-names": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                  "promote products derived from this software without specific prior written permission",
+    "gpl2-free": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "General Public License as published by the Free Software Foundation; either version 2 of the License, "
+                 "or (at your option) any later version",
+    "gpl2-only": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                 "General Public License version 2 as published by the Free Software Foundation",
+    "lgpl21-free": "This library is free software; you can redistribute it and/or modify it under the terms of the GNU "
+                   "Lesser General Public License as published by the Free Software Foundation; either version 2.1 of "
+                   "the License, or (at your option) any later version",
+    "agpl3-free": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
+                  "Affero General Public License as published by the Free Software Foundation, either version 3 of the "
+                  "License, or (at your option) any later version",
+    "mpl2-subject": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "isc-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                 "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-grant-and": "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is "
+                     "hereby granted, provided that the above copyright notice and this permission notice appear in all copies",
+    "0bsd-grant": "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is "
+                  "hereby granted",
+    "unlicense-free": "This is free and unencumbered software released into the public domain",
+    "cc0-dedicated": "To the extent possible under law, the author(s) have dedicated all copyright and related and "
+                     "neighboring rights to this software to the public domain worldwide",
+    "boost-line": "Distributed under the Boost Software License, Version 1.0",
+    "zlib-grant": "Permission is granted to anyone to use this software for any purpose, including commercial "
+                  "applications, and to alter it and redistribute it freely, subject to the following restrictions:",
 }
 # (licence, ordered identifiers). Where rules overlap, the longest one counts.
 RULES = (
@@ -52,7 +76,15 @@ RULES = (
     ("CC-BY-NC-4.0", ("cc-by-nc-line",)), ("CC-BY-4.0", ("cc-by-line",)), ("CC-BY-SA-4.0", ("cc-by-sa-line",)),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
+    ("GPL-2.0-or-later", ("gpl2-free",)), ("GPL-2.0-only", ("gpl2-only",)), ("LGPL-2.1-or-later", ("lgpl21-free",)),
+    ("AGPL-3.0-or-later", ("agpl3-free",)), ("MPL-2.0", ("mpl2-subject",)), ("ISC", ("isc-grant",)), ("ISC", ("isc-grant-and",)),
+    ("0BSD", ("0bsd-grant",)), ("Unlicense", ("unlicense-free",)), ("CC0-1.0", ("cc0-dedicated",)),
+    ("BSL-1.0", ("boost-line",)), ("Zlib", ("zlib-grant",)),
 )
+# Every licence can also be named by a tag.
+TAG = "SPDX-License-Identifier"
+SENTENCES |= {f"tag-{name}": f"{TAG}: {name}" for name, _ in RULES}
+RULES += tuple((name, (f"tag-{name}",)) for name in dict.fromkeys(name for name, _ in RULES))
 _BLANK = r"[\s#/*;%!<>|'\-]*"  # spaces and comment signs, as lines start with
 
 
@@ -65,7 +97,7 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rule
     """(doc_id, license, first_sentence, n_sentences): licences found in (doc_id, text).
 
     Sentences end at a full stop, colon, semicolon, exclamation or question mark before a
-    space, at an empty line, or at the end of a line that a capital letter follows. Comment
+    space, at an empty line, or at the end of a line that holds a licence tag or that a capital letter follows. Comment
     signs at the start of a line count as spaces. Null and empty texts have no licence. Rows
     that repeat id and text are one document.
     """
@@ -80,7 +112,7 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rule
     for r in pieces:
         parts.setdefault(r.sid, []).append(numbers.setdefault(r.words, len(numbers)))
     known = spark.createDataFrame(list(numbers.items()), "words string, part int")
-    cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n" + _BLANK + r"\n|\n(?=" + _BLANK + r"\p{Lu})")
+    cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n" + _BLANK + r"\n|\n(?=" + _BLANK + r"\p{Lu})|(?<=" + TAG + r":[^\n]{1,40})\n")
     # A line may also wrap before a capital: each sentence is tried with the next one, too.
     tried = F.get(F.transform(F.array(F.transform(cut, normalised)), lambda c: F.transform(
         c, lambda x, i: F.when(x != "", F.array(x, F.trim(F.concat(x, F.lit(" "), F.get(c, i + 1))))))), F.lit(0))

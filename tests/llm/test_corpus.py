@@ -207,9 +207,10 @@ def test_licenses_in_comments(spark):
 def test_license_sentence_with_a_colon(spark):
     notice = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General Public "
               "License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.")
-    texts = [notice.format(":", ",", 3), notice.format(";", ";", 2), "This program is free software."]
+    texts = [notice.format(":", ",", 3), notice.format(";", ";", 2), "This program is free software.", notice.format(";", ";", 4)]
     found = licenses.find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert [(r.doc_id, r.license, r.n_sentences) for r in found] == [(0, "GPL-3.0-or-later", 2)]
+    assert sorted((r.doc_id, r.license, r.n_sentences) for r in found) == [
+        (0, "GPL-3.0-or-later", 2), (1, "GPL-2.0-or-later", 3)]
 
 
 def test_repeats_every_64_bytes(spark):
