@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 
 def _point_to_smallest(edges: DataFrame, larger_only: bool) -> DataFrame:
-    """Link each node's neighbours to the smallest of them and the node."""
+    """Link each node's neighbours to the smallest of them and the node.
+
+    The join has a second key, which says nothing new: so it gets its own exchange on both sides, not
+    that of the aggregate, and Spark can split the links of a node with very many of them over tasks.
+    """
     smallest = edges.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("m"))
-    out = edges.join(smallest, "a")
+    out = edges.withColumn("h", F.xxhash64("a")).join(smallest.withColumn("h", F.xxhash64("a")), ["a", "h"])
     if larger_only:
         return out.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
     return (out.select(F.col("b").alias("a"), F.col("m").alias("b"))
