@@ -197,8 +197,9 @@ def near_duplicate_classes(docs: DataFrame, **options) -> DataFrame:
     texts = (own.groupBy("text_key").agg(F.min("doc_id").alias("least"), F.count(F.lit(1)).alias("n_copies"))
              .join(roots.withColumnRenamed("node", "text_key"), "text_key", "left").join(counts, "text_key", "left")
              .withColumn("root", F.coalesce("root", "text_key")))
-    named = texts.groupBy("root").agg(F.min("least").alias("class_id"))
-    return (own.join(texts.join(named, "root"), "text_key")
+    # The second key gives the join exchanges of its own, so that a very large class can be split over tasks.
+    named = texts.groupBy("root").agg(F.min("least").alias("class_id")).withColumn("h", F.xxhash64("root"))
+    return (own.join(texts.withColumn("h", F.xxhash64("root")).join(named, ["root", "h"]), "text_key")
             .select("doc_id", "text_key", F.col("root").alias("class_key"), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies"))
 
 
