@@ -112,7 +112,7 @@ def find_licenses(docs: DataFrame, sentences: dict[str, str] | None = None, rule
     for r in pieces:
         parts.setdefault(r.sid, []).append(numbers.setdefault(r.words, len(numbers)))
     known = spark.createDataFrame(list(numbers.items()), "words string, part int")
-    cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n" + _BLANK + r"\n|\n(?=" + _BLANK + r"\p{Lu})|(?<=" + TAG + r":[^\n]{1,40})\n")
+    cut = F.split("text", r"[.;:!?]+(?:\s+|$)|\n" + _BLANK + r"\n|\n(?=" + _BLANK + r"\p{Lu})|\n(?<=" + TAG + r":[^\n]{1,40}\n)")
     # A line may also wrap before a capital: each sentence is tried with the next one, too.
     tried = F.get(F.transform(F.array(F.transform(cut, normalised)), lambda c: F.transform(
         c, lambda x, i: F.when(x != "", F.array(x, F.trim(F.concat(x, F.lit(" "), F.get(c, i + 1))))))), F.lit(0))
