@@ -38,7 +38,7 @@ def _stream_rows(spark: SparkSession, base_dir: str, name: str, split: str,
 def new_rows_of_batch(batch: DataFrame, accepted_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Split one micro-batch into (new accepted rows, quarantined rows).
 
-    Accepted rows are deduplicated within the batch and anti-joined on (day, id) with the
+    Accepted rows are deduplicated within the batch and anti-joined on id with the
     rows committed by earlier batches; an id already committed with different content is
     quarantined. The same rules as the batch ingest decide the rest.
     """
