@@ -78,8 +78,8 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
     valid = boosting.assemble(data.where(in_train & (F.col("day") == F.lit(valid_day))), names)
 
     rounds = min(params.first_rounds, params.max_rounds)
+    model = boosting.fit(fit_rows, rounds, params)
     while True:
-        model = boosting.fit(fit_rows, rounds, params)
         nodes = boosting.tree_nodes(spark, model, os.path.join(work, f"valid_model_{rounds}")).cache()
         values = boosting.leaf_values(nodes, model.treeWeights)
         margins = boosting.margins_by_round(model, valid, values).checkpoint(eager=True)
@@ -88,7 +88,8 @@ def train_click_model(spark: SparkSession, base_dir: str, cfg: FeatureConfig,
         best_round = int(best["round"]) if best is not None else 1
         if best_round + params.patience <= rounds or rounds >= params.max_rounds:
             break
-        rounds = min(params.max_rounds, max(best_round + params.patience, rounds * 3 // 2))
+        rounds = min(params.max_rounds, max(best_round + params.patience, rounds + params.more_rounds))
+        model = boosting.extend(model, fit_rows, rounds, params)
     last = min(best_round + params.patience, rounds)
     curve = curve.where(F.col("round") <= last)
 

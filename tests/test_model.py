@@ -100,6 +100,28 @@ def test_margins_equal_the_models_scores(spark):
     assert len(loss) == 70 and loss[70] == pytest.approx(-np.log(np.where(scored.label == 1, scored.p, 1 - scored.p)).mean())
 
 
+def test_an_extended_model_equals_a_longer_fit(spark):
+    rng = random.Random(2)
+    rows = [(i, float(rng.random() < (0.2 + 0.6 * (i % 7 > 3))), float(i % 7), rng.random(), rng.random()) for i in range(600)]
+    data = boosting.assemble(spark.createDataFrame(rows, "id long, label double, a double, b double, c double"), ["a", "b", "c"])
+    params = BoostParams(max_depth=2, feature_subset="all")
+    short = boosting.fit(data, 5, params)
+    grown, whole = boosting.extend(boosting.extend(short, data, 8, params), data, 12, params), boosting.fit(data, 12, params)
+    assert boosting.extend(whole, data, 12, params) is whole
+    assert grown.getNumTrees == 12 and list(grown.treeWeights) == list(whole.treeWeights)
+    p = lambda model, name: model.transform(data).select("id", vector_to_array("probability")[1].alias(name))
+    both = p(grown, "grown").join(p(whole, "whole"), "id").join(p(short, "short"), "id").toPandas()
+    assert np.allclose(both.grown, both.whole, atol=1e-9) and not np.allclose(both.grown, both.short, atol=1e-3)
+
+    # It can be saved, and its margins by round go on where the shorter model's end.
+    margins = {}
+    for name, model in (("short", short), ("grown", grown)):
+        nodes = boosting.tree_nodes(spark, model, tempfile.mkdtemp(prefix="model-") + "/m")
+        table = boosting.margins_by_round(model, data, boosting.leaf_values(nodes, model.treeWeights))
+        margins[name] = {r.id: r.margins for r in table.collect()}
+    assert all(margins["grown"][i][:5] == pytest.approx(m) and len(margins["grown"][i]) == 12 for i, m in margins["short"].items())
+
+
 def test_early_stopping_settles_on_the_first_lasting_maximum(spark):
     # Round 2 ranks perfectly but for one pair, rounds 3 to 5 don't do better, round 6 does.
     good, bad, best = [0.0, 2.0, 1.0, 3.0], [3.0, 2.0, 1.0, 0.0], [0.0, 1.0, 2.0, 3.0]
