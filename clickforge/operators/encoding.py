@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from clickforge.functions.keys import group_key
 
+BROADCAST_BYTES = 32 << 20   # largest dictionary that every executor gets a copy of
+ENTRY_BYTES = 64             # what an entry takes beside its text
+
 
 def dense_codes(values: DataFrame, order_cols: Sequence[str | Column], code_col: str = "code",
                 num_partitions: int | None = None, group_col: str | None = None) -> DataFrame:
@@ -76,32 +79,26 @@ def first_seen_dictionaries(rows: DataFrame, columns: Sequence[str],
 
 
 def apply_dictionaries(rows: DataFrame, columns: Sequence[str], dictionaries: DataFrame,
-                       missing: int = -1, key: str = "id") -> DataFrame:
+                       missing: int = -1) -> DataFrame:
     """Replace each column by its code from ``first_seen_dictionaries`` output.
 
-    All columns are looked up with one join: rows are unpivoted into (key, column_name,
-    value), joined with the stacked dictionaries on (column_name, value), and pivoted back
-    per key. Null and unseen values get ``missing``. ``key`` must identify rows.
+    Each column has a join of its own, the smallest dictionary first, so later joins move codes
+    instead of texts. A dictionary is broadcast if its measured size allows. Only columns with
+    very many values are shuffled, where adaptive execution splits hot ones. Null and unseen
+    values get ``missing``.
     """
     types = {f.name: f.dataType for f in rows.schema.fields}
-    entries = F.array(*[F.struct(F.lit(c).alias("column_name"), value_text(c, types[c]).alias("value"))
-                        for c in columns])
-    long = rows.select(key, F.explode(entries).alias("__e")).select(
-        key, F.col("__e.column_name").alias("column_name"), F.col("__e.value").alias("value"))
-    coded = long.join(dictionaries, ["column_name", "value"], "left")
-    pivoted = coded.groupBy(key).pivot("column_name", list(columns)).agg(F.first("code"))
-    wide = pivoted.select(key, *[F.coalesce(F.col(f"`{c}`"), F.lit(missing)).cast("int").alias(c)
-                                 for c in columns])
-    others = [c for c in rows.columns if c not in columns]
-    return rows.select(*others).join(wide, key) if others != [key] else wide
-
-
-def first_seen_dictionary(rows: DataFrame, column: str, order: Sequence[str]) -> DataFrame:
-    """(value, code): non-null values coded in order of first appearance under ``order``."""
-    firsts = (rows.where(F.col(column).isNotNull())
-              .groupBy(F.col(column).alias("value"))
-              .agg(F.min(F.struct(*[F.col(c) for c in order])).alias("__first")))
-    return dense_codes(firsts, ["__first"]).select("value", "code")
+    dictionaries = dictionaries.checkpoint()
+    per_column = dictionaries.groupBy("column_name").agg(F.sum(F.octet_length("value") + ENTRY_BYTES).alias("size"))
+    sizes = {r["column_name"]: r["size"] for r in per_column.collect()}   # one row per column
+    out = rows
+    for c in sorted(columns, key=lambda c: sizes.get(c, 0)):
+        codes = dictionaries.where(F.col("column_name") == c).select(F.col("value").alias("__value"), F.col("code").alias("__code"))
+        if sizes.get(c, 0) <= BROADCAST_BYTES:
+            codes = F.broadcast(codes)
+        out = (out.join(codes, value_text(c, types[c]) == F.col("__value"), "left")
+               .withColumn(c, F.coalesce("__code", F.lit(missing)).cast("int")).drop("__value", "__code"))
+    return out
 
 
 def value_order_dictionary(rows: DataFrame, column: str) -> DataFrame:
