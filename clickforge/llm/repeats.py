@@ -9,7 +9,8 @@ Neighbouring starts mostly share a key, and the text under them makes a piece. A
 finds the keys that occur more than once; a second one cuts the pieces under those and
 deals them out by key. In a task they arrive sorted, so copies of a piece stream past and
 only the first is held. Each shard's suffix array then finds the strings that different
-pieces share. Under keys with very many pieces, each string is dealt out on its own.
+pieces share. Strings under keys with very many pieces never meet: their first places come from
+an aggregate that combines before the shuffle, and are joined back.
 """
 
 from __future__ import annotations
@@ -28,9 +29,10 @@ from clickforge.llm.suffixes import earlier_repeat, suffix_array
 from clickforge.llm.words import _INVERSE, _POWER, CHUNK_BYTES, mix, text_runs
 
 LENGTH, GRAM = 100, 37   # the 64 grams of a string are halved six times to their least hash
-KEY_BITS = 27            # of the table of repeated keys: 16 MB whatever the input
+KEY_BITS = 27            # of the tables of repeated and crowded keys: 16 MB each whatever the input
+KEYS_AT_ONCE = 1 << 20   # keys that a task combines before it sends them
 SHARD_BYTES = 4 << 20
-CROWDED = 20_000         # pieces of one key from which its strings are dealt out one by one
+CROWDED = 20_000         # pieces of one key from which only places and digests of its strings are sent
 
 
 def _least_grams(grams: np.ndarray) -> np.ndarray:
@@ -75,57 +77,102 @@ def _pieces(data: np.ndarray, offsets: np.ndarray) -> Iterator[tuple[np.ndarray,
 
 
 def _keys(ranges: int):
-    """Blobs of keys by range; the key of a piece that may repeat itself is there twice."""
+    """Blobs of keys by range. A key that a task has seen again, or whose piece may repeat itself, is
+    there twice; ``more`` has such keys, each followed by the number of times that are left out."""
+    edges = np.arange(ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1)
+
+    def blobs(found: list[np.ndarray]) -> pa.RecordBatch:
+        keys, times = np.unique(np.concatenate(found), return_counts=True)
+        often = times > 2
+        more = np.stack([keys[often], times[often].astype(np.uint64) - np.uint64(2)], axis=1)
+        keys = np.repeat(keys, np.minimum(times, 2))
+        columns = [pa.array(np.arange(ranges), pa.int64())]
+        for rows, order in ((keys, keys), (more, more[:, 0])):
+            at = np.append(np.searchsorted(order, edges), len(rows))
+            columns.append(pa.array([rows[a:b].tobytes() for a, b in zip(at[:-1], at[1:])], pa.binary()))
+        return pa.RecordBatch.from_arrays(columns, ["range", "keys", "more"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
         for batch in batches:
             for _, data, offsets in text_runs(batch.column("text")):
-                found = [np.concatenate([key, key[tied]]) for key, _, _, _, tied in _pieces(data, offsets)]
-                keys = np.sort(np.concatenate(found)) if found else np.zeros(0, np.uint64)
-                edges = np.searchsorted(keys, np.arange(ranges, dtype=np.uint64) << np.uint64(64 - ranges.bit_length() + 1))
-                blobs = [keys[a:b].tobytes() for a, b in zip(edges, np.append(edges[1:], len(keys)))]
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(ranges), pa.int64()), pa.array(blobs, pa.binary())], ["range", "keys"])
+                for key, _, _, _, tied in _pieces(data, offsets):
+                    found += [key, key[tied]]
+                    size += len(key)
+                if size >= KEYS_AT_ONCE:
+                    yield blobs(found)
+                    found, size = [], 0
+        if found:
+            yield blobs(found)
     return run
 
 
 def _repeated_bits(ranges: int):
     def run(group: pa.Table) -> pa.Table:
         keys = np.sort(np.concatenate([np.frombuffer(b, np.uint64) for b in group.column("keys").to_pylist()]))
-        twice = keys[1:][keys[1:] == keys[:-1]]
-        bits = np.zeros((1 << KEY_BITS) // ranges, bool)
-        bits[(twice >> np.uint64(64 - KEY_BITS)).astype(np.int64) % len(bits)] = True
-        names, times = np.unique(twice, return_counts=True)
-        return pa.table({"range": group.column("range").slice(0, 1), "bits": pa.array([np.packbits(bits).tobytes()], pa.binary()),
-                         "crowded": pa.array([names[times >= CROWDED].tobytes()], pa.binary())})
+        more = np.concatenate([np.frombuffer(b, np.uint64) for b in group.column("more").to_pylist()]).reshape(-1, 2)
+        names, times = np.unique(keys[1:][keys[1:] == keys[:-1]], return_counts=True)
+        np.add.at(times, np.searchsorted(names, more[:, 0]), more[:, 1].astype(np.int64))
+        tables = []
+        for chosen in (names, names[times + 1 >= CROWDED]):
+            bits = np.zeros((1 << KEY_BITS) // ranges, bool)
+            bits[(chosen >> np.uint64(64 - KEY_BITS)).astype(np.int64) % len(bits)] = True
+            tables.append(pa.array([np.packbits(bits).tobytes()], pa.binary()))
+        return pa.table({"range": group.column("range").slice(0, 1), "repeated": tables[0], "crowded": tables[1]})
     return run
 
 
-def _cut_pieces(known, crowded):
-    """The pieces under repeated keys; those of crowded keys as single strings, keyed by content."""
+def _marked(table_of_bits: bytes, keys: np.ndarray) -> np.ndarray:
+    slot = (keys >> np.uint64(64 - KEY_BITS)).astype(np.int64)
+    return np.frombuffer(table_of_bits, np.uint8)[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 > 0
+
+
+def _cut_pieces(repeated, crowded):
+    """The pieces under repeated keys that aren't crowded."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = np.frombuffer(known.value, np.uint8)
         for batch in batches:
             for row, data, offsets in text_runs(batch.column("text")):
                 raw = data.tobytes()
                 for key, first, last, text, tied in _pieces(data, offsets):
-                    slot = (key >> np.uint64(64 - KEY_BITS)).astype(np.int64)
-                    hit = bits[slot >> 3] >> (7 - (slot & 7)).astype(np.uint8) & 1 > 0
-                    single = hit & np.isin(key, crowded.value)
-                    whole, sizes = np.flatnonzero(hit & ~single), (last - first)[single]
-                    starts = np.repeat(first[single] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-                    own = [int.from_bytes(blake2b(raw[a:a + LENGTH], digest_size=8).digest(), "little", signed=True) for a in starts.tolist()]
-                    low = np.concatenate([first[whole], starts])
-                    high = np.concatenate([last[whole], starts + 1]) + LENGTH - 1
-                    text = np.concatenate([text[whole], np.repeat(text[single], sizes)])
+                    hit = np.flatnonzero(_marked(repeated.value, key) & ~_marked(crowded.value, key))
+                    low, high, text = first[hit], last[hit] + LENGTH - 1, text[hit]
                     at = pa.array(text + row)
                     yield pa.RecordBatch.from_arrays(
                         [batch.column("doc_id").take(at), batch.column("tie").take(at), pa.array(low - offsets[text]),
-                         pa.array(np.concatenate([key[whole].view(np.int64), np.array(own, np.int64)])),
-                         pa.array(np.concatenate([tied[whole], np.zeros(len(starts), bool)])),
+                         pa.array(key[hit].view(np.int64)), pa.array(tied[hit]),
                          pa.array([raw[a:b] for a, b in zip(low.tolist(), high.tolist())], pa.binary())],
                         ["doc_id", "tie", "start", "key", "tied", "piece"])
     return run
 
 
+def _crowded_strings(crowded):
+    """Place and 128-bit digest of each string under a crowded key."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in text_runs(batch.column("text")):
+                raw = data.tobytes()
+                for key, first, last, text, _ in _pieces(data, offsets):
+                    hit = _marked(crowded.value, key)
+                    sizes = (last - first)[hit]
+                    low = np.repeat(first[hit] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                    text = np.repeat(text[hit], sizes)
+                    digests = b"".join([blake2b(raw[a:a + LENGTH], digest_size=16).digest() for a in low.tolist()])
+                    a, b = np.frombuffer(digests, np.int64).reshape(-1, 2).T
+                    at = pa.array(text + row)
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").take(at), batch.column("tie").take(at), pa.array(low - offsets[text]),
+                                                      pa.array(a.copy()), pa.array(b.copy())], ["doc_id", "tie", "start", "a", "b"])
+    return run
+
+
+def _later_places(strings: DataFrame) -> DataFrame:
+    """(doc_id, tie, low, high) of the strings that aren't at their first place."""
+    strings = strings.withColumn("place", F.struct(F.col("doc_id").isNull().alias("none"), F.coalesce("doc_id", F.lit(0)).alias("id"), "tie", "start"))
+    # The third key gives the join exchanges of its own, so that a very common string can be split over tasks.
+    firsts = strings.groupBy("a", "b").agg(F.min("place").alias("first")).withColumn("h", F.xxhash64("a", "b"))
+    return (strings.withColumn("h", F.xxhash64("a", "b")).join(firsts, ["a", "b", "h"]).where("place > first")
+            .select("doc_id", "tie", F.col("start").alias("low"), (F.col("start") + LENGTH).alias("high")))
+
+
 def _shard_repeats(shard: pa.Table) -> pa.RecordBatch:
     """Runs of starts whose string also starts earlier in another place of the shard."""
     ids = shard["doc_id"].fill_null(0).to_numpy()
@@ -225,19 +272,21 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     ranges = 1 << min(20, max(6, (size >> 28).bit_length()))
-    blobs = docs.select("text").mapInArrow(_keys(ranges), "range long, keys binary")
-    found = blobs.groupBy("range").applyInArrow(_repeated_bits(ranges), "range long, bits binary, crowded binary").collect()
-    bits = np.zeros((ranges, (1 << KEY_BITS) // ranges // 8), np.uint8)
+    blobs = docs.select("text").mapInArrow(_keys(ranges), "range long, keys binary, more binary")
+    found = blobs.groupBy("range").applyInArrow(_repeated_bits(ranges), "range long, repeated binary, crowded binary").collect()
+    bits = np.zeros((2, ranges, (1 << KEY_BITS) // ranges // 8), np.uint8)
     for r in found:
-        bits[r["range"]] = np.frombuffer(r.bits, np.uint8)
-    known = spark.sparkContext.broadcast(bits.tobytes())
+        bits[:, r["range"]] = np.frombuffer(r.repeated, np.uint8), np.frombuffer(r.crowded, np.uint8)
+    repeated, crowded = [spark.sparkContext.broadcast(b.tobytes()) for b in bits]
 
-    # Few by nature: each stands for CROWDED pieces of the input.
-    crowded = spark.sparkContext.broadcast(np.frombuffer(b"".join(r.crowded for r in found), np.uint64))
-    pieces = docs.select("doc_id", "tie", "text").mapInArrow(
-        _cut_pieces(known, crowded), "doc_id long, tie long, start long, key long, tied boolean, piece binary")
+    rows = docs.select("doc_id", "tie", "text")
+    pieces = rows.mapInArrow(_cut_pieces(repeated, crowded), "doc_id long, tie long, start long, key long, tied boolean, piece binary")
     order = ["key", "piece", F.col("doc_id").isNull(), "doc_id", "tie", "start"]
-    return pieces.repartition("key").sortWithinPartitions(*order).mapInArrow(_shards, "doc_id long, tie long, low long, high long")
+    ranges_found = pieces.repartition("key").sortWithinPartitions(*order).mapInArrow(_shards, "doc_id long, tie long, low long, high long")
+    if not bits[1].any():
+        return ranges_found
+    strings = rows.mapInArrow(_crowded_strings(crowded), "doc_id long, tie long, start long, a long, b long").checkpoint()
+    return ranges_found.union(_later_places(strings))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

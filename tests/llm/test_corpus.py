@@ -48,7 +48,11 @@ def test_suffix_array():
 
 @pytest.mark.parametrize("crowded", [20_000, 2])
 def test_repeated_strings(docs, monkeypatch, crowded):
+    # With the small limit, common strings go by digests, and tasks send few keys at a time.
     monkeypatch.setattr(repeats, "CROWDED", crowded)
+    monkeypatch.setattr(repeats, "KEYS_AT_ONCE", crowded * 5)
+    later, used = repeats._later_places, []
+    monkeypatch.setattr(repeats, "_later_places", lambda strings: used.append(strings.count()) or later(strings))
     got = sorted(((r.doc_id is None, r.doc_id or 0, r.n_removed, r.n_spans, bytes(r.kept)) for r in repeats.remove_repeats(docs).collect()))
     seen, want = set(), []
     rows = sorted({(r.doc_id is None, r.doc_id or 0, r.text or "") for r in docs.collect()})
@@ -62,6 +66,7 @@ def test_repeated_strings(docs, monkeypatch, crowded):
         spans = len([1 for k, _ in itertools.groupby(gone) if k])
         want.append((none, i, sum(gone), spans, bytes(b for b, g in zip(raw, gone) if not g)))
     assert sorted(set(got)) == want and len(got) == docs.count()
+    assert (crowded == 2) == bool(used) and all(used)
 
 
 def test_near_duplicates(docs):
