@@ -20,6 +20,7 @@ from clickforge.operators.encoding import dense_codes
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 SLOTS = 1 << 20
+CELLS = 1 << 14   # parts of [0, 1) by which points find their sources
 _GOLDEN = (5 ** 0.5 - 1) / 2
 _LOW = 1 << 20
 _GOLDEN_HIGH = (((5 ** 0.5 - 1) / 2) * _LOW) % 1.0
@@ -61,23 +62,21 @@ def schedule(shares: DataFrame, slots: int) -> DataFrame:
     ``shares`` has (source, target). Turns are counted in two steps, inside runs of slots
     and over the runs, so that no source's slots meet in one task.
     """
-    spark = shares.sparkSession
     numbered = dense_codes(shares.where("target > 0").withColumn("__none", F.col("source").isNull()),
                            ["__none", "source"], "__n").select("source", "target", "__n")
-    # Bounds of the sources on [0, 1): as many rows as there are sources with a share.
+    # Ranges of the sources on [0, 1): one row per source with a share, and so few that a window holds them all.
     order = Window.orderBy("__n")
-    high = F.sum("target").over(order) / F.sum("target").over(Window.partitionBy())
-    bounds = numbered.withColumn("high", high)
-    edges = [r.high for r in bounds.orderBy("__n").select("high").collect()]
-    if not edges:
-        return spark.createDataFrame([], f"slot long, source {shares.schema['source'].dataType.simpleString()}, turn long")
+    end = F.sum("target").over(order) / F.sum("target").over(Window.partitionBy())
+    bounds = numbered.withColumn("end", end).select(
+        "__n", F.lag("end", 1, 0.0).over(order).alias("low"), F.when(F.lead("__n").over(order).isNotNull(), F.col("end")).otherwise(1.0).alias("high"))
+    # A point meets only the ranges that reach into its cell.
+    cell = lambda point: F.least(F.floor(point * CELLS), F.lit(CELLS - 1))
+    bounds = bounds.withColumn("cell", F.explode(F.sequence(cell(F.col("low")), cell(F.col("high")))))
     i = F.col("slot")
     # i times the golden ratio modulo 1, in two parts so that doubles stay exact enough.
     point = (F.floor(i / _LOW) * F.lit(_GOLDEN_HIGH) % 1.0 + i % _LOW * F.lit(_GOLDEN)) % 1.0
-    table_of_edges = F.array(*[F.lit(e) for e in edges[:-1]]) if len(edges) > 1 else F.array().cast("array<double>")
-    owner = F.size(F.filter(table_of_edges, lambda e: e <= F.col("point")))
-    drawn = (spark.range(slots).withColumnRenamed("id", "slot").withColumn("point", point)
-             .select("slot", owner.alias("__n"), F.floor(i / 16384).alias("run")))
+    drawn = (shares.sparkSession.range(slots).withColumnRenamed("id", "slot").withColumn("point", point).withColumn("cell", cell(F.col("point")))
+             .join(bounds, "cell").where("low <= point and point < high").select("slot", "__n", F.floor(i / 16384).alias("run")))
     per_run = drawn.groupBy("__n", "run").agg(F.count(F.lit(1)).alias("n"))
     before = F.sum("n").over(Window.partitionBy("__n").orderBy("run").rowsBetween(Window.unboundedPreceding, -1))
     per_run = per_run.select("__n", "run", F.coalesce(before, F.lit(0)).alias("before"))
