@@ -1,38 +1,28 @@
 """Groups of spelling variants: words that differ by one letter, led by the most frequent.
 
-Letters are hashed to eight symbols. Words at most one edit apart have reduced words at most
-one edit apart, so each word's reduced form and its whole one-edit neighbourhood, a few
-hundred strings over eight symbols, are joined with the reduced vocabulary. The pairs found
-are verified on the original words. Reduced words travel as 64-bit polynomial hashes, which
-let NumPy edit all words of one length at once.
-
-Most neighbours stand for no word at all. A table of 2**27 bits, 16 MB whatever the input,
-drops nearly all of these before the join.
+Two words differ by one replaced letter if they are equal without the letter at one place, and
+by an added letter if one of them without a letter is the other. So each word meets its near
+words under the word itself and under what is left of it without each of its letters. A group
+holds no more words than there are ways to add a letter to its key, and is counted, not paired.
+Very long words would have too many keys; they meet by equal halves instead.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
-from zlib import crc32
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickforge.llm.words import mix
 from clickforge.session import new_work_dir
 
 SHORTEST_WORD, RAREST_WORD = 5, 3
-SYMBOLS = 8
-TABLE_BITS = 27
+LONG_WORD = 64               # letters from which words meet by halves
 HELD_WORDS = 1 << 18         # distinct words that a task counts before it sends them on
-HELD_KEYS = 1 << 19          # neighbours built at once
-_BASE = 0x9E3779B97F4A7C15
 # Words are runs of A-Z, a-z and the Latin-1 letters from U+00C0 on, the signs between them included.
 _LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 0xC0 else 32 for b in range(256))
-_SYMBOL = np.array([crc32(bytes([b])) % SYMBOLS + 1 for b in range(256)], np.uint64)
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -61,79 +51,49 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(_count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= RAREST_WORD)
 
 
-def _powers(n: int, base: int) -> np.ndarray:
-    steps = np.full(n, base, np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
-def reduced_keys(letters: np.ndarray, neighbours: bool) -> np.ndarray:
-    """A key per row of ``letters`` (Latin-1 words of one length), or all keys within one edit of it."""
-    own = _SYMBOL[letters]
-    size = own.shape[1]
-    power = _powers(size + 1, _BASE)
-    terms = own * power[:size]
-    whole = terms.sum(axis=1, dtype=np.uint64)[:, None]
-    if not neighbours:
-        return mix(whole)
-    before = np.concatenate([np.zeros((len(own), 1), np.uint64), np.cumsum(terms, axis=1, dtype=np.uint64)], axis=1)
-    after = whole - before                       # the symbols from each place on
-    shrink = np.uint64(pow(_BASE, -1, 1 << 64))
-    symbols = np.arange(1, SYMBOLS + 1, dtype=np.uint64)
-    deleted = before[:, :-1] + after[:, 1:] * shrink
-    replaced = (whole - terms)[:, :, None] + symbols * power[:size, None]
-    inserted = (before + after * np.uint64(_BASE))[:, :, None] + symbols * power[:, None]
-    return mix(np.concatenate([deleted, replaced.reshape(len(own), -1), inserted.reshape(len(own), -1)], axis=1))
-
-
-def _by_length(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(rows, letters) of words of one length, so many at once that their neighbours fit in memory."""
-    words = [w.encode("latin-1") for w in batch.column("word").to_pylist()]
-    sizes = np.array([len(w) for w in words])
-    for size in np.unique(sizes):
-        rows = np.flatnonzero(sizes == size)
-        step = max(1, HELD_KEYS // (2 * SYMBOLS * int(size)))
-        for at in range(0, len(rows), step):
-            some = rows[at:at + step]
-            yield some, np.frombuffer(b"".join(words[r] for r in some), np.uint8).reshape(len(some), size)
-
-
-def _own_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys = np.zeros(batch.num_rows, np.uint64)
-        for rows, letters in _by_length(batch):
-            keys[rows] = reduced_keys(letters, False)[:, 0]
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(keys.view(np.int64))], [*batch.schema.names, "key"])
-
-
-def _neighbour_keys(known):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = known.value
-        for batch in batches:
-            for rows, letters in _by_length(batch):
-                keys = reduced_keys(letters, True)
-                slot = (keys >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
-                row, column = np.nonzero((bits[slot >> 6] >> (slot & 63).astype(np.uint64)) & np.uint64(1))
-                key = keys[row, column]
-                order = np.lexsort((key, row))   # several edits can give one key
-                row, key = row[order], key[order]
-                new = np.append(True, (np.diff(row) != 0) | (key[1:] != key[:-1]))[:len(row)]
-                yield pa.RecordBatch.from_arrays([batch.column("word").take(pa.array(rows[row[new]])), pa.array(key[new].view(np.int64))], ["word", "key"])
-    return run
+def _near_short(words: DataFrame) -> DataFrame:
+    """(word, n_near, best) of words of up to ``LONG_WORD`` letters; a word can have several rows."""
+    keys = (words.where(F.length("word") <= LONG_WORD)
+            .select("word", "n", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("place"))
+            .withColumn("key", F.expr("if(place = 0, word, concat(left(word, place - 1), substr(word, place + 1)))")))
+    # Without either of two equal letters in a row, a word leaves the same key: only the first one counts.
+    shorter = F.expr("place = 1 or place > 1 and substr(word, place, 1) != substr(word, place - 1, 1)")
+    item, same_key = F.struct((-F.col("n")).alias("less"), F.col("word").alias("near")), Window.partitionBy("key")
+    met = keys.withColumn("shorter", shorter).select(
+        "*", F.max(F.when(F.col("place") == 0, F.col("n"))).over(same_key).alias("key_n"),
+        F.count(F.when(F.col("shorter"), 1)).over(same_key).alias("n_longer"),
+        F.min(F.when(F.col("shorter"), item)).over(same_key).alias("longer")).where("place > 0 or n_longer > 0")
+
+    same_place = Window.partitionBy("key", "place")
+    ranked = same_place.orderBy(F.desc("n"), "word")
+    found = met.select(
+        "*", (F.count(F.lit(1)).over(same_place) - 1).alias("n_replaced"),
+        F.when(F.row_number().over(ranked) == 1, F.lead(item).over(ranked)).otherwise(F.first(item).over(ranked)).alias("replaced"))
+    is_key, has_key = F.col("place") == 0, F.col("shorter") & F.col("key_n").isNotNull()
+    own = F.struct((-F.col("key_n")).alias("less"), F.col("key").alias("near"))
+    return found.select(
+        "word", (F.col("n_replaced") + F.when(is_key, F.col("n_longer")).when(has_key, 1).otherwise(0)).alias("n_near"),
+        F.least("replaced", F.when(is_key, F.col("longer")).when(has_key, own)).alias("best")).where("n_near > 0")
+
+
+def _near_long(words: DataFrame) -> DataFrame:
+    """The same for pairs with a word of more than ``LONG_WORD`` letters: one half of the shorter is in both."""
+    size = F.length("word")
+    halves = F.explode(F.array_distinct(F.array(F.floor(size / 2), F.floor((size - 1) / 2)))).alias("half")
+    sides = F.expr("explode(array(xxhash64(half, 'first', left(word, int(half))), xxhash64(half, 'last', right(word, int(half)))))")
+    keys = words.where(size >= LONG_WORD).select("word", "n", halves).select("word", "n", sides.alias("key"))
+    pairs = keys.join(keys.withColumnsRenamed({"word": "near", "n": "near_n"}), "key").where(
+        (F.greatest(size, F.length("near")) > LONG_WORD) & (F.levenshtein("word", "near", 1) == 1))
+    return pairs.select("word", "near", "near_n").distinct().select(
+        "word", F.lit(1).alias("n_near"), F.struct((-F.col("near_n")).alias("less"), "near").alias("best"))
 
 
 def near_words(words: DataFrame) -> DataFrame:
-    """(word, near, near_n): all pairs of the words (word, n) that are exactly one edit apart, both ways."""
-    spark = words.sparkSession
-    reduced = words.mapInArrow(_own_keys, "word string, n long, key long")
-    slot = F.shiftrightunsigned("key", 64 - TABLE_BITS)
-    cells = reduced.groupBy(F.shiftright(slot, 6).alias("cell")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot.bitwiseAND(63).cast("int"))).alias("bits")).toArrow()
-    bits = np.zeros(1 << TABLE_BITS - 6, np.uint64)
-    bits[cells["cell"].to_numpy()] = cells["bits"].to_numpy().view(np.uint64)
-    tried = words.select("word").mapInArrow(_neighbour_keys(spark.sparkContext.broadcast(bits)), "word string, key long")
-    pairs = tried.join(reduced.withColumnsRenamed({"word": "near", "n": "near_n"}), "key")
-    return pairs.where(F.levenshtein("word", "near", 1) == 1).select("word", "near", "near_n")
+    """(word, n_near, best) of the words (word, n) with others exactly one edit apart.
+
+    ``best`` is the most frequent of these, the first in code-point order of equals, as (less: its -n, near).
+    """
+    return _near_short(words).union(_near_long(words)).groupBy("word").agg(F.sum("n_near").alias("n_near"), F.min("best").alias("best"))
 
 
 def _roots(forms: DataFrame) -> DataFrame:
@@ -157,8 +117,7 @@ def spelling_variants(docs: DataFrame) -> DataFrame:
     folder = new_work_dir(docs.sparkSession, "spelling")
     word_counts(docs).write.parquet(folder)
     words = docs.sparkSession.read.parquet(folder)
-    best = F.min(F.struct((-F.col("near_n")).alias("less"), "near"))
-    near = near_words(words).groupBy("word").agg(F.count(F.lit(1)).alias("n_near"), best.alias("best"))
+    near = near_words(words)
     led = -F.col("best.less") >= 2 * F.col("n")
     found = (words.join(near, "word", "left")
              .select("word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(led, F.col("best.near")).alias("form"),

@@ -6,6 +6,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from clickforge.llm import spelling
 
 
@@ -45,3 +47,22 @@ def test_equals_all_pairs(spark):
 
 def test_no_rows(spark):
     assert spelling.spelling_variants(spark.createDataFrame([], "text string")).count() == 0
+
+
+def test_long_words_next_to_the_limit(spark):
+    rng = random.Random(5)
+    words = set()
+    for size in (63, 64, 65, 66, 67):
+        word = "".join(rng.choice("ab") for _ in range(size))
+        for k in (0, 1, size // 2 - 1, size // 2, size // 2 + 1, size - 1):
+            words |= {word, word[:k] + word[k + 1:], word[:k] + "c" + word[k:], word[:k] + "c" + word[k + 1:]}
+    texts = [" ".join([w] * rng.choice([3, 4, 9])) for w in sorted(words)]
+    got = spelling.spelling_variants(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(got) == len(words) and {tuple(r) for r in got} == all_pairs(texts)
+
+
+def test_vocabulary_stays_off_the_driver(spark, monkeypatch):
+    kind = type(spark.range(1))
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(kind, name, lambda *_, name=name, **__: pytest.fail(f"{name} gathers words"))
+    assert spelling.near_words(spark.createDataFrame([("abcde", 3), ("abcdf", 9)], "word string, n long")).count() == 2
