@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
 
+from clickforge.operators.embeddings import near_pairs
 from clickforge.operators.gaps import exposure_gaps
 from clickforge.plans import approx_jobs, cross_jobs, embedding_jobs, report_jobs
 from clickforge.plans.common import impressions_with_days
@@ -157,3 +159,19 @@ def test_embeddings_attach_equal_vectors_to_equal_keys(spark, sf001):
         F.count_distinct("deviceid_newsid_emb_0", "deviceid_newsid_emb_7").alias("n"))
     assert per_dev.where("n > 1").count() == 0
     assert emb.count() == rows.count()
+
+
+def test_near_pairs_of_cold_and_hot_keys(spark):
+    """Sequences handled whole and sequences handled in blocks give the same pairs as plain counting."""
+    rows = [(i, 1000 + i * 7919 % 5000 // 10, "hot" if i % 3 else (f"k{i % 1200}" if i % 5 else None), None if i % 11 == 0 else i % 17)
+            for i in range(6000)]
+    expected, sequences = Counter(), defaultdict(list)
+    for i, ts, key, tok in sorted(rows, key=lambda r: (r[1], r[0])):
+        sequences[key].append(tok)
+    for seq in sequences.values():
+        for at, a in enumerate(seq):
+            expected.update((min(a, b), max(a, b)) for b in seq[at + 1:at + 6] if a is not None and b is not None)
+    assert sum(len(s) > 6 for s in sequences.values()) > 1 and sum(len(s) < 6 for s in sequences.values()) > 1
+    frame = spark.createDataFrame(rows, "id long, ts long, k string, t int")
+    got = near_pairs(frame, "k", "t", block=50)
+    assert {(r.a, r.b): r.n for r in got.collect()} == expected
