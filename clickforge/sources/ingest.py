@@ -8,10 +8,12 @@ that exists is never appended to or replaced.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickforge.operators.clicks import with_time_parts
+from clickforge.operators.encoding import ENTRY_BYTES, copied_if_small
+from clickforge.session import stored_copy
 from clickforge.sources.schemas import STACKED_COLUMNS
 
 INGESTED_COLUMNS = (*STACKED_COLUMNS, "day", "hour", "minute")
@@ -28,21 +30,23 @@ def validate_impressions(train: DataFrame, test: DataFrame) -> tuple[DataFrame,
              .when(F.col("deviceid").isNull(), "null deviceid")
              .when((F.col("split") == "train") & (F.col("target").isNull() | ~F.col("target").isin(0, 1)),
                    "target not 0 or 1"))
-    # Per id: how many distinct rows and how many splits. Grouping on id is balanced.
-    # The hash skips nulls, so which columns are null goes in as well.
+    # Only ids and hashes are grouped, to find the ids that come more than once. Whole rows are
+    # moved for these alone. The hash skips nulls, so which columns are null goes in as well.
     row_hash = F.xxhash64(*STACKED_COLUMNS, *[F.col(c).isNull() for c in STACKED_COLUMNS])
-    per_id = Window.partitionBy("id")
-    checked = stacked.withColumns({
-        "__basic": basic,
-        "__variants": F.size(F.collect_set(row_hash).over(per_id)),
-        "__splits": F.size(F.collect_set("split").over(per_id)),
-    })
+    differ = lambda c: F.min(c) != F.max(c)
+    repeated = stored_copy(
+        stacked.where("id is not null").select("id", "split", row_hash.alias("hash")).groupBy("id")
+        .agg(F.count(F.lit(1)).alias("copies"), differ("split").alias("__splits"), differ("hash").alias("__variants"))
+        .where("copies > 1").drop("copies"), "repeated_ids")
     reason = (F.when(F.col("__basic").isNotNull(), F.col("__basic"))
-              .when(F.col("__splits") > 1, "id in both logs")
-              .when(F.col("__variants") > 1, "id with different rows"))
-    checked = checked.withColumn("reason", reason)
+              .when(F.col("__splits"), "id in both logs")
+              .when(F.col("__variants"), "id with different rows"))
+    checked = (stacked.withColumn("__basic", basic)
+               .join(copied_if_small(repeated, repeated.count() * ENTRY_BYTES), "id", "left").withColumn("reason", reason))
     quarantined = checked.where(F.col("reason").isNotNull()).select(*STACKED_COLUMNS, "reason")
-    accepted = checked.where(F.col("reason").isNull()).select(*STACKED_COLUMNS).dropDuplicates(["id"])
+    sound, once = checked.where(F.col("reason").isNull()), F.col("__splits").isNull()
+    accepted = sound.where(once).select(*STACKED_COLUMNS).union(
+        sound.where(~once).select(*STACKED_COLUMNS).dropDuplicates(["id"]))
     return with_time_parts(accepted).select(*INGESTED_COLUMNS), quarantined
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickforge.operators.gaps import exposure_gaps
 from clickforge.operators.quantiles import interpolated_quantiles, nearest_rank_quantiles
 from clickforge.plans import ingest_jobs, report_jobs
-from clickforge.sources import schemas
+from clickforge.sources import schemas, tables
 from clickforge.sources.delivery import read_delivery
 from clickforge.sources.ingest import validate_impressions
 from clickforge.streaming import jobs as stream_jobs
@@ -103,3 +103,11 @@ def test_interpolated_quantiles(spark):
             own = values[r.source]
             assert (r.n, r.mn, r.mx) == (len(own), min(own), max(own))
             assert np.allclose([r.q1, r.q3], np.quantile(own, [0.25, 0.75]), rtol=1e-12)
+
+
+def test_sound_rows_are_not_shuffled(spark, sf0001):
+    """Only rows whose id comes more than once are brought together to drop copies."""
+    accepted, quarantined = validate_impressions(*[tables.read_table(spark, sf0001, f"{t}_impressions") for t in ("train", "test")])
+    plan = quarantined._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange hashpartitioning" not in plan and "Window" not in plan
+    assert accepted.count() == accepted.select("id").distinct().count()
