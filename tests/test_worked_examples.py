@@ -174,3 +174,34 @@ def test_stacked_gaps_equal_single_key_sets(spark):
         single = one if single is None else single.join(one, "id")
     single = single.select(*many.columns)
     assert many.exceptAll(single).count() == 0 and single.exceptAll(many).count() == 0
+
+
+@pytest.mark.parametrize("bucket_ms", [150, 10_000])
+def test_gaps_of_busy_keys_equal_those_of_others(spark, bucket_ms):
+    from clickforge.operators.gaps import exposure_gaps_many
+    rows = spark.range(400).select("id", F.when(F.col("id") % 7 > 0, F.concat(F.lit("d"), F.col("id") % 5)).alias("deviceid"),
+                                   (F.col("id") % 3).alias("pos"), F.when(F.col("id") % 11 > 0, F.col("id") * 37 % 900).alias("ts"))
+    one = [exposure_gaps(rows, ["deviceid"], (1, 3), bucket_ms, whole_rows=n) for n in (0, 1000)]
+    sets = [("deviceid",), ("pos", "deviceid"), ("pos",)]
+    many = [exposure_gaps_many(rows, sets, (1, 3), bucket_ms, whole_rows=n).localCheckpoint() for n in (70, 1000)]
+    for a, b in [one, many]:
+        assert a.count() == 400 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def _exchanges(frame) -> int:
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange ")
+
+
+def test_gaps_move_impressions_once(spark):
+    from clickforge.operators.gaps import exposure_gaps_many
+    rows = spark.range(10).select("id", (F.col("id") % 3).alias("deviceid"), (F.col("id") % 2).alias("pos"), F.col("id").alias("ts"))
+    assert _exchanges(exposure_gaps(rows, ["deviceid"])) == 1
+    assert _exchanges(exposure_gaps_many(rows, [("deviceid",), ("pos", "deviceid")])) == 1
+
+
+def test_rows_are_moved_only_for_repeated_ids(spark):
+    from clickforge.sources.tables import dedupe_by_id
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (None, "c"), (3, "d")], "id long, v string")
+    assert sorted(map(tuple, dedupe_by_id(rows).collect()), key=str) == [(1, "a"), (2, "b"), (3, "d"), (None, "c")]
+    assert [tuple(r) for r in dedupe_by_id(rows, rows.where("id IS NULL OR id < 3")).collect()] == [(3, "d")]
+    assert _exchanges(dedupe_by_id(rows.where("id = 1"))) == 0
