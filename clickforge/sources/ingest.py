@@ -19,25 +19,37 @@ from clickforge.sources.schemas import STACKED_COLUMNS
 INGESTED_COLUMNS = (*STACKED_COLUMNS, "day", "hour", "minute")
 
 
+def with_hash(frame: DataFrame) -> DataFrame:
+    # The hash skips nulls, so which columns are null goes in as well.
+    return frame.withColumn("hash", F.xxhash64(*STACKED_COLUMNS, *[F.col(c).isNull() for c in STACKED_COLUMNS]))
+
+
 def validate_impressions(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Return (accepted, quarantined). Accepted rows have day, hour and minute; the
     quarantine holds every stored copy of a rejected row with its ``reason``."""
     stacked = (train.withColumn("split", F.lit("train"))
                .unionByName(test.withColumn("split", F.lit("test")), allowMissingColumns=True)
                .select(*STACKED_COLUMNS))
+    return checked_rows(stacked)
+
+
+def checked_rows(stacked: DataFrame, earlier: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """As ``validate_impressions``, for stacked rows. Rows that ``earlier`` holds already aren't accepted again."""
     basic = (F.when(F.col("id").isNull(), "null id")
              .when(F.col("ts").isNull(), "null ts")
              .when(F.col("deviceid").isNull(), "null deviceid")
              .when((F.col("split") == "train") & (F.col("target").isNull() | ~F.col("target").isin(0, 1)),
                    "target not 0 or 1"))
     # Only ids and hashes are grouped, to find the ids that come more than once. Whole rows are
-    # moved for these alone. The hash skips nulls, so which columns are null goes in as well.
-    row_hash = F.xxhash64(*STACKED_COLUMNS, *[F.col(c).isNull() for c in STACKED_COLUMNS])
+    # moved for these alone.
+    seen = with_hash(stacked.where("id is not null")).select("id", "split", "hash", F.lit(False).alias("earlier"))
+    if earlier is not None:
+        seen = seen.union(with_hash(earlier).select("id", "split", "hash", F.lit(True)))
     differ = lambda c: F.min(c) != F.max(c)
     repeated = stored_copy(
-        stacked.where("id is not null").select("id", "split", row_hash.alias("hash")).groupBy("id")
-        .agg(F.count(F.lit(1)).alias("copies"), differ("split").alias("__splits"), differ("hash").alias("__variants"))
-        .where("copies > 1").drop("copies"), "repeated_ids")
+        seen.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), differ("split").alias("__splits"), differ("hash").alias("__variants"),
+                               F.max("earlier").alias("__earlier"), F.min("earlier").alias("__gone"))
+        .where("copies > 1 AND NOT __gone").drop("copies", "__gone"), "repeated_ids")
     reason = (F.when(F.col("__basic").isNotNull(), F.col("__basic"))
               .when(F.col("__splits"), "id in both logs")
               .when(F.col("__variants"), "id with different rows"))
@@ -46,7 +58,7 @@ def validate_impressions(train: DataFrame, test: DataFrame) -> tuple[DataFrame,
     quarantined = checked.where(F.col("reason").isNotNull()).select(*STACKED_COLUMNS, "reason")
     sound, once = checked.where(F.col("reason").isNull()), F.col("__splits").isNull()
     accepted = sound.where(once).select(*STACKED_COLUMNS).union(
-        sound.where(~once).select(*STACKED_COLUMNS).dropDuplicates(["id"]))
+        sound.where(~once & ~F.col("__earlier")).select(*STACKED_COLUMNS).dropDuplicates(["id"]))
     return with_time_parts(accepted).select(*INGESTED_COLUMNS), quarantined
 
 

@@ -4,17 +4,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clickforge import config
 from clickforge.functions.keys import group_key
-from clickforge.operators.clicks import CLICK_LOG_COLUMNS, click_log, with_time_parts
+from clickforge.operators.clicks import CLICK_LOG_COLUMNS, click_log
+from clickforge.operators.encoding import ENTRY_BYTES, copied_if_small
 from clickforge.operators.history import prev_day_features_from_daily
 from clickforge.session import new_work_dir
 from clickforge.sources import schemas, tables
-from clickforge.sources.ingest import INGESTED_COLUMNS
+from clickforge.sources.ingest import checked_rows
 from clickforge.streaming.microbatch import file_stream, read_committed, run_to_end, write_batch
 
 INGESTED_SCHEMA = T.StructType(
@@ -25,7 +26,6 @@ INGESTED_SCHEMA = T.StructType(
        T.StructField("minute", T.IntegerType())])
 QUARANTINE_SCHEMA = T.StructType(
     [INGESTED_SCHEMA[c] for c in schemas.STACKED_COLUMNS] + [T.StructField("reason", T.StringType())])
-_ROW_HASH_COLUMNS = schemas.STACKED_COLUMNS
 
 
 def _stream_rows(spark: SparkSession, base_dir: str, name: str, split: str,
@@ -38,44 +38,14 @@ def _stream_rows(spark: SparkSession, base_dir: str, name: str, split: str,
 def new_rows_of_batch(batch: DataFrame, accepted_dir: str, batch_id: int) -> tuple[DataFrame, DataFrame]:
     """Split one micro-batch into (new accepted rows, quarantined rows).
 
-    Accepted rows are deduplicated within the batch and anti-joined on id with the
-    rows committed by earlier batches; an id already committed with different content is
-    quarantined. The same rules as the batch ingest decide the rest.
+    Accepted rows are those whose id is new, once each; an id already committed with
+    different content is quarantined. The same rules as the batch ingest decide the rest.
     """
     spark = batch.sparkSession
     stacked = batch.select(*[F.col(c) if c in batch.columns else F.lit(None).alias(c)
                              for c in schemas.STACKED_COLUMNS])
     stacked = stacked.select(*[F.col(c).cast(INGESTED_SCHEMA[c].dataType) for c in schemas.STACKED_COLUMNS])
-    basic = (F.when(F.col("id").isNull(), "null id")
-             .when(F.col("ts").isNull(), "null ts")
-             .when(F.col("deviceid").isNull(), "null deviceid")
-             .when((F.col("split") == "train") & (F.col("target").isNull() | ~F.col("target").isin(0, 1)),
-                   "target not 0 or 1"))
-    per_id = Window.partitionBy("id")
-    row_hash = F.xxhash64(*_ROW_HASH_COLUMNS, *[F.col(c).isNull() for c in _ROW_HASH_COLUMNS])
-    checked = stacked.withColumns({
-        "__hash": row_hash, "__basic": basic,
-        "__variants": F.size(F.collect_set(row_hash).over(per_id)),
-        "__splits": F.size(F.collect_set("split").over(per_id))})
-    prior = read_committed(spark, accepted_dir, INGESTED_SCHEMA, before_batch=batch_id)
-    prior = with_hash(prior).select(F.col("id").alias("__pid"), F.col("__hash").alias("__phash"),
-                                    F.col("split").alias("__psplit"))
-    # Prior rows with the same id: same content and split means a repeated delivery.
-    joined = checked.join(prior, checked["id"] == prior["__pid"], "left")
-    reason = (F.when(F.col("__basic").isNotNull(), F.col("__basic"))
-              .when((F.col("__splits") > 1) | (F.col("__psplit").isNotNull() & (F.col("__psplit") != F.col("split"))),
-                    "id in both logs")
-              .when((F.col("__variants") > 1) | (F.col("__phash").isNotNull() & (F.col("__phash") != F.col("__hash"))),
-                    "id with different rows"))
-    tagged = joined.withColumn("reason", reason)
-    quarantined = tagged.where(F.col("reason").isNotNull()).select(*schemas.STACKED_COLUMNS, "reason")
-    fresh = (tagged.where(F.col("reason").isNull() & F.col("__pid").isNull())
-             .select(*schemas.STACKED_COLUMNS).dropDuplicates(["id"]))
-    return with_time_parts(fresh).select(*INGESTED_COLUMNS), quarantined
-
-
-def with_hash(frame: DataFrame) -> DataFrame:
-    return frame.withColumn("__hash", F.xxhash64(*_ROW_HASH_COLUMNS, *[F.col(c).isNull() for c in _ROW_HASH_COLUMNS]))
+    return checked_rows(stacked, read_committed(spark, accepted_dir, INGESTED_SCHEMA, before_batch=batch_id))
 
 
 def _ingest_handler(out_dir: str, extra=None):
@@ -84,7 +54,6 @@ def _ingest_handler(out_dir: str, extra=None):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         fresh, quarantined = new_rows_of_batch(batch, accepted_dir, batch_id)
-        fresh = fresh.checkpoint(eager=True)
         if extra is not None:
             extra(fresh, batch_id)
         write_batch(quarantined, quarantine_dir, batch_id)
@@ -113,7 +82,8 @@ def streaming_impression_ingest(spark: SparkSession, base_dir: str, out_dir: str
     target = _run(spark, base_dir, out_dir, "stream_ingest", [("train_impressions", "train")],
                   max_files_per_trigger=max_files_per_trigger)
     rejected = read_committed(spark, os.path.join(target, "quarantine"), QUARANTINE_SCHEMA).select("id").distinct()
-    return read_committed(spark, os.path.join(target, "impressions"), INGESTED_SCHEMA).join(rejected, "id", "left_anti")
+    return read_committed(spark, os.path.join(target, "impressions"), INGESTED_SCHEMA).join(
+        copied_if_small(rejected, rejected.count() * ENTRY_BYTES), "id", "left_anti")
 
 
 CLICK_SCHEMA = T.StructType([
