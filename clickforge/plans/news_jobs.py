@@ -4,11 +4,14 @@ the readers of an article clicked."""
 from __future__ import annotations
 
 import datetime
+import math
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from clickforge.functions.keys import hashed_key
+from clickforge.operators.encoding import dense_codes
 from clickforge.plans.common import stacked_impressions_sql
 from clickforge.plans.reload_jobs import store_impressions
 from clickforge.session import new_work_dir
@@ -55,20 +58,41 @@ SELECT d.newsid, d.day, count(*) AS impressions_to_date, count(DISTINCT i.device
 FROM days d JOIN imp i ON i.newsid IS NOT DISTINCT FROM d.newsid AND i.day <= d.day GROUP BY ALL"""
 
 
-def related_articles(spark: SparkSession, base_dir: str, k: int = RELATED) -> DataFrame:
+def _clicked_together(clicks: DataFrame, block: int, task_pairs: int) -> DataFrame:
+    """(a, b, shared_devices) with a < b: on how many devices two articles were clicked, from distinct (device, article).
+
+    A device with n articles has n * n / 2 pairs. Its articles are dealt into blocks, and each two
+    blocks are paired on their own, in as many tasks as the number of pairs asks for.
+    """
+    sizes = clicks.groupBy("device").agg(F.count(F.lit(1)).alias("n"))
+    pairs = sizes.agg(F.sum(F.col("n") * F.col("n") / 2)).first()[0] or 0
+    tasks = math.ceil(pairs / task_pairs) or 1
+    dealt = clicks.join(sizes, "device").withColumn("blocks", F.ceil(F.col("n") / block).cast("int"))
+    dealt = dealt.withColumn("own", F.pmod(F.xxhash64("article"), F.col("blocks")).cast("int"))
+    left = dealt.select("device", F.col("own").alias("i"), F.explode(F.sequence("own", F.col("blocks") - 1)).alias("j"), F.col("article").alias("a"))
+    right = dealt.select("device", F.explode(F.sequence(F.lit(0), "own")).alias("i"), F.col("own").alias("j"), F.col("article").alias("b"))
+    met = left.repartition(tasks, "device", "i", "j").join(right.repartition(tasks, "device", "i", "j"), ["device", "i", "j"])
+    return (met.where((F.col("i") < F.col("j")) | (F.col("a") < F.col("b")))
+            .groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).agg(F.count(F.lit(1)).alias("shared_devices")))
+
+
+def related_articles(spark: SparkSession, base_dir: str, k: int = RELATED, block: int = 1000, task_pairs: int = 2_000_000) -> DataFrame:
     """(newsid, rank, related_newsid, shared_devices, share): the ``k`` articles most often clicked on the same devices.
 
     Pairs are counted where they are made, so only one row per pair and task is shuffled.
     """
     clicked = (tables.train_rows(spark, base_dir, dedupe=False).where((F.col("target") == 1) & F.col("newsid").isNotNull())
                .select("deviceid", "newsid").distinct().checkpoint())
-    readers = clicked.groupBy("newsid").agg(F.count(F.lit(1)).alias("readers"))
-    other = clicked.withColumnRenamed("newsid", "related_newsid")
-    shared = (clicked.join(other, "deviceid").where("newsid != related_newsid")
-              .groupBy("newsid", "related_newsid").agg(F.count(F.lit(1)).alias("shared_devices")))
-    known = shared.join(readers.withColumnsRenamed({"newsid": "related_newsid", "readers": "others"}), "related_newsid")
-    best = Window.partitionBy("newsid").orderBy(F.desc("shared_devices"), "others", "related_newsid")
-    return (known.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).join(readers, "newsid")
+    # Articles become numbers in text order, and bring their readers along.
+    readers = dense_codes(clicked.groupBy("newsid").agg(F.count(F.lit(1)).alias("readers")), ["newsid"]).checkpoint()
+    clicks = clicked.where("deviceid IS NOT NULL").join(readers, "newsid").select(
+        hashed_key(["deviceid"]).alias("device"), F.struct("code", "readers").alias("article"))
+    both_ways = F.inline(F.array(F.struct(F.col("a.code").alias("code"), F.col("b").alias("other")), F.struct(F.col("b.code").alias("code"), F.col("a").alias("other"))))
+    best = Window.partitionBy("code").orderBy(F.desc("shared_devices"), "other.readers", "other.code")
+    top = (_clicked_together(clicks, block, task_pairs).select("shared_devices", both_ways)
+           .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k))
+    related = readers.select(F.col("code").alias("__code"), F.col("newsid").alias("related_newsid"))
+    return (top.join(readers, "code").join(related, F.col("other.code") == F.col("__code"))
             .select("newsid", "rank", "related_newsid", "shared_devices", (F.col("shared_devices") / F.col("readers")).alias("share")))
 
 

@@ -38,3 +38,8 @@ def test_new_articles_lie_near_their_partners(spark, sf001):
                 near.append(np.mean([unit[n] @ unit[p] for p in partners]))
                 far.append(np.mean([unit[n] @ unit[p] for p in rng.choice(learned, len(partners))]))
     assert np.mean(near) > np.mean(far) + 0.1
+
+
+def test_related_articles_do_not_depend_on_blocks(spark, sf0001):
+    whole = news_jobs.related_articles(spark, sf0001).collect()
+    assert whole and sorted(news_jobs.related_articles(spark, sf0001, block=2, task_pairs=500).collect()) == sorted(whole)
