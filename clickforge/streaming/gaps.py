@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from clickforge import config
 from clickforge.functions.keys import group_key
 from clickforge.functions.timefn import local_date
+from clickforge.operators.encoding import ENTRY_BYTES, copied_if_small
 from clickforge.operators.gaps import exposure_gaps
-from clickforge.session import new_work_dir
+from clickforge.session import new_work_dir, stored_copy
 from clickforge.sources import schemas, tables
 from clickforge.streaming.microbatch import file_stream, read_committed, read_latest, run_to_end, write_batch
 
@@ -47,6 +48,7 @@ def changed_gaps(fresh: DataFrame, stored: DataFrame, first_day) -> DataFrame:
     before = _prev_gaps(seen).select(F.col("id").alias("__id"), F.struct(*PREV_GAPS).alias("__before"))
     after = _prev_gaps(seen.union(fresh.select("id", "deviceid", "ts")))
     same = F.col("__id").isNotNull() & F.col("__before").eqNullSafe(F.struct(*PREV_GAPS))
+    before = copied_if_small(before, seen.count() * ENTRY_BYTES * 2)
     return after.join(before, F.col("id") == F.col("__id"), "left").where(~same).select("id", *PREV_GAPS)
 
 
@@ -60,11 +62,11 @@ def streaming_device_prev_gaps(spark: SparkSession, base_dir: str, out_dir: str
     times_dir, gaps_dir = os.path.join(target, "times"), os.path.join(target, "gaps")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.where("id IS NOT NULL").dropDuplicates(["id"]).withColumn("day", local_date("ts")).checkpoint()
+        arrived = batch.where("id IS NOT NULL").withColumn("day", local_date("ts"))
         first_day = arrived.agg(F.min("day")).first()[0]
         stored = read_committed(spark, times_dir, TIMES_SCHEMA, before_batch=batch_id)
         # Repeated deliveries are exact copies, so they fall on the same days.
-        fresh = arrived.join(stored.where(F.col("day") >= F.lit(first_day)).select("id"), "id", "left_anti").checkpoint()
+        fresh = stored_copy(tables.dedupe_by_id(arrived, stored.where(F.col("day") >= F.lit(first_day))), "times")
         write_batch(changed_gaps(fresh, stored, first_day), gaps_dir, batch_id)
         # Times are written last: they are the state that later batches read.
         write_batch(fresh, times_dir, batch_id, by=("day",))
