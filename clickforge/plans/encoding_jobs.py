@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickforge import config
-from clickforge.operators.encoding import (apply_dictionaries, apply_dictionary, count_encode,
+from clickforge.functions.keys import LOCATION, hashed_key
+from clickforge.operators.encoding import (apply_dictionaries, apply_dictionary, copied_if_small, count_encode,
                                            equal_width_histogram, first_seen_dictionaries,
-                                           frequency_dictionary, value_order_dictionary)
+                                           frequency_dictionary, table_sizes, value_order_dictionary)
 from clickforge.plans.common import narrow_impressions, stacked_impressions_sql
 from clickforge.sources import tables
 
@@ -25,7 +26,14 @@ def category_codes_first_seen(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = with_split_order(narrow_impressions(spark, base_dir, "id", "split", *CODE_COLUMNS)) \
         .select("id", "__split_order", *CODE_COLUMNS)
     dictionaries = first_seen_dictionaries(rows, CODE_COLUMNS, ["__split_order", "id"])
-    return apply_dictionaries(rows, CODE_COLUMNS, dictionaries).select("id", *CODE_COLUMNS)
+    # Three columns tell the place. They are coded once per place, and joined to the rows together.
+    about_place = ["lng", "lat", LOCATION]
+    texts = rows.withColumns({"__lng": F.col("lng").cast("string"), "__lat": F.col("lat").cast("string")})
+    keyed = texts.withColumn("__place", hashed_key(["__lng", "__lat"])).drop("__lng", "__lat")
+    places = apply_dictionaries(keyed.select("__place", *about_place).dropDuplicates(["__place"]), about_place, dictionaries)
+    coded = apply_dictionaries(keyed.drop(*about_place), [c for c in CODE_COLUMNS if c not in about_place], dictionaries)
+    size = table_sizes(rows, [LOCATION])[LOCATION]
+    return coded.join(copied_if_small(places, size), "__place").select("id", *CODE_COLUMNS)
 
 
 def app_version_codes_by_value(spark: SparkSession, base_dir: str) -> DataFrame:
