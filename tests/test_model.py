@@ -129,3 +129,11 @@ def test_early_stopping_settles_on_the_first_lasting_maximum(spark):
     rows = [(float(i >= 2), [r[i] for r in rounds]) for i in range(4)]
     margins = spark.createDataFrame(rows, "label double, margins array<double>")
     assert [boosting.auc_curve(margins, p).where("best").first()["round"] for p in (3, 4)] == [2, 6]
+
+
+def test_many_rows_are_fitted_in_few_tasks_and_not_moved(spark):
+    rows = spark.range(1_000_000, numPartitions=60).withColumn("label", F.lit(0.0))
+    fitted = boosting._fitted_rows(rows, PARAMS)
+    assert fitted.rdd.getNumPartitions() == boosting.TASKS and fitted.count() == 1_000_000
+    assert "Exchange" not in fitted._jdf.queryExecution().executedPlan().toString()
+    assert [boosting.fitting_tasks(n) for n in (0, 15_000, 20_000_000)] == [1, 2, 50]
