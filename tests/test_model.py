@@ -137,3 +137,10 @@ def test_many_rows_are_fitted_in_few_tasks_and_not_moved(spark):
     assert fitted.rdd.getNumPartitions() == boosting.TASKS and fitted.count() == 1_000_000
     assert "Exchange" not in fitted._jdf.queryExecution().executedPlan().toString()
     assert [boosting.fitting_tasks(n) for n in (0, 15_000, 20_000_000)] == [1, 2, 50]
+
+
+def test_running_sums_of_long_lists(spark):
+    lists = [[1.0], [float(n % 7) for n in range(2 * boosting._RUN)], [0.5 * n for n in range(1500)]]
+    frame = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, v array<double>")
+    for r in frame.select("i", boosting._running_sums(F.col("v")).alias("s")).collect():
+        assert r.s == pytest.approx(list(np.cumsum(lists[r.i])))
