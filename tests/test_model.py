@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from clickforge.operators import boosting
 from clickforge.operators.boosting import BoostParams
 from clickforge.plans.feature_jobs import FeatureConfig, click_feature_matrix, feature_columns
-from clickforge.plans.model_jobs import train_click_model
+from clickforge.plans.model_jobs import labelled_matrix, model_inputs, stored_tables, train_click_model
 from clickforge.sources import tables
 from clickforge.sources.sinks import write_prediction_files
 
@@ -144,3 +144,21 @@ def test_running_sums_of_long_lists(spark):
     frame = spark.createDataFrame([(i, v) for i, v in enumerate(lists)], "i int, v array<double>")
     for r in frame.select("i", boosting._running_sums(F.col("v")).alias("s")).collect():
         assert r.s == pytest.approx(list(np.cumsum(lists[r.i])))
+
+
+def test_wide_rows_are_moved_once_for_the_models(spark, sf0001):
+    cfg = FeatureConfig(history_key_sets=(("deviceid",),), gap_key_sets=(("deviceid",),), cross_columns=("deviceid", "newsid"), embedding_pairs=())
+    inputs = model_inputs(spark, sf0001, cfg, PARAMS, datetime.date(2025, 3, 10))
+    matrix, codes = labelled_matrix(spark, sf0001, cfg), list(cfg.code_columns)
+    assert "Exchange" not in stored_tables(spark, sf0001, cfg)[0]._jdf.queryExecution().executedPlan().toString()
+    rates = boosting.category_rates(matrix.select("id", "day", "label", *codes), codes, datetime.date(2025, 3, 10), PARAMS.rate_strength)
+    expected = matrix.drop(*codes).join(rates, "id").select(inputs.columns).orderBy("id").toPandas()
+    got = inputs.orderBy("id").toPandas()
+    assert len(got) == tables.impressions(spark, sf0001).count()
+    for c in got.columns:
+        assert (got[c].isna() == expected[c].isna()).all()
+        here = got[c].notna()
+        if got[c].dtype == float:
+            assert np.allclose(got[c][here], expected[c][here])
+        else:
+            assert (got[c][here] == expected[c][here]).all()
