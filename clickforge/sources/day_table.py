@@ -37,8 +37,8 @@ def replace_days(rows: DataFrame, path: str, days: list[tuple[str, datetime.date
             named = named | ((F.col("split") == split) & (F.col("day") == F.lit(day)))
         rows = rows.withColumn("day", F.when(F.coalesce(named, F.lit(False)), F.col("day")).otherwise(
             F.raise_error(F.lit("a row isn't of the days to replace")).cast("date")))
-    # Rebalancing splits large days over several tasks and files, and leaves small ones in one.
-    rows.withColumn("load", F.lit(load)).hint("rebalance", "split", "day").write.mode("append").partitionBy("split", "day", "load").parquet(stored)
+    # Each task writes what it holds of each day: days are few, so rows needn't be moved for it.
+    rows.withColumn("load", F.lit(load)).write.mode("append").partitionBy("split", "day", "load").parquet(stored)
     if days is None:
         days = [tuple(r) for r in spark.read.parquet(stored).where(F.col("load") == load).select("split", "day").distinct().collect()]
     last = _loads(spark, path).agg(F.max("number")).first()[0] or 0

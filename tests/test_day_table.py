@@ -70,3 +70,10 @@ def test_quarantine_keeps_raw_text(spark, tmp_path):
     good = spark.read.parquet(str(tmp_path / "out" / "submission_template.parquet"))
     bad = spark.read.parquet(str(tmp_path / "out" / "quarantine")).where("table = 'submission_template'")
     assert [r.id for r in good.collect()] == [5] and sorted(r.record for r in bad.collect()) == [' 6', '"x, y"', "7,8"]
+
+
+def test_rows_are_stored_by_the_tasks_that_hold_them(spark, tmp_path):
+    path = str(tmp_path / "t")
+    frame = spark.range(300, numPartitions=3).withColumns({"split": F.lit("train"), "day": F.lit(D8)})
+    replace_days(frame, path)
+    assert read_days(spark, path).select("_metadata.file_path").distinct().count() == 3 and read_days(spark, path).count() == 300
