@@ -8,6 +8,8 @@ that exists is never appended to or replaced.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -40,16 +42,19 @@ def checked_rows(stacked: DataFrame, earlier: DataFrame | None = None) -> tuple[
              .when(F.col("deviceid").isNull(), "null deviceid")
              .when((F.col("split") == "train") & (F.col("target").isNull() | ~F.col("target").isin(0, 1)),
                    "target not 0 or 1"))
-    # Only ids and hashes are grouped, to find the ids that come more than once. Whole rows are
-    # moved for these alone.
-    seen = with_hash(stacked.where("id is not null")).select("id", "split", "hash", F.lit(False).alias("earlier"))
+    # Only ids are moved, to find those that come more than once. Splits and hashes are compared,
+    # and whole rows are moved, for these alone.
+    sources = [stacked.where("id is not null").withColumn("earlier", F.lit(False))]
     if earlier is not None:
-        seen = seen.union(with_hash(earlier).select("id", "split", "hash", F.lit(True)))
+        sources.append(earlier.select(*STACKED_COLUMNS).withColumn("earlier", F.lit(True)))
+    ids = reduce(DataFrame.union, [s.select("id", "earlier") for s in sources])
+    several = stored_copy(ids.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), F.min("earlier").alias("gone"))
+                          .where("copies > 1 AND NOT gone").select("id"), "several_ids")
+    known = copied_if_small(several, several.count() * ENTRY_BYTES)
+    seen = reduce(DataFrame.union, [with_hash(s.join(known, "id", "left_semi")).select("id", "split", "hash", "earlier") for s in sources])
     differ = lambda c: F.min(c) != F.max(c)
-    repeated = stored_copy(
-        seen.groupBy("id").agg(F.count(F.lit(1)).alias("copies"), differ("split").alias("__splits"), differ("hash").alias("__variants"),
-                               F.max("earlier").alias("__earlier"), F.min("earlier").alias("__gone"))
-        .where("copies > 1 AND NOT __gone").drop("copies", "__gone"), "repeated_ids")
+    repeated = stored_copy(seen.groupBy("id").agg(differ("split").alias("__splits"), differ("hash").alias("__variants"),
+                                                  F.max("earlier").alias("__earlier")), "repeated_ids")
     reason = (F.when(F.col("__basic").isNotNull(), F.col("__basic"))
               .when(F.col("__splits"), "id in both logs")
               .when(F.col("__variants"), "id with different rows"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickforge.operators.gaps import exposure_gaps
 from clickforge.operators.quantiles import interpolated_quantiles, nearest_rank_quantiles
 from clickforge.plans import ingest_jobs, report_jobs
-from clickforge.sources import schemas, tables
+from clickforge.sources import ingest, schemas, tables
 from clickforge.sources.delivery import read_delivery
 from clickforge.sources.ingest import validate_impressions
 from clickforge.streaming import jobs as stream_jobs
@@ -111,3 +111,13 @@ def test_sound_rows_are_not_shuffled(spark, sf0001):
     plan = quarantined._jdf.queryExecution().executedPlan().toString()
     assert "Exchange hashpartitioning" not in plan and "Window" not in plan
     assert accepted.count() == accepted.select("id").distinct().count()
+
+
+def test_only_rows_with_repeated_ids_are_compared(spark, monkeypatch):
+    hashed, with_hash = [], ingest.with_hash
+    monkeypatch.setattr(ingest, "with_hash", lambda frame: hashed.append(frame.count()) or with_hash(frame))
+    train = log(spark, [row(i) for i in range(50)] + [row(3), row(4, lng=1.0)]).selectExpr("*", "'train' AS split")
+    fresh, rejected = ingest.checked_rows(train.select(*schemas.STACKED_COLUMNS), earlier=log(spark, [row(7), row(60)]).selectExpr(
+        "*", "'train' AS split"))
+    assert sorted(r.id for r in fresh.collect()) == [i for i in range(50) if i not in (4, 7)]
+    assert [r.id for r in rejected.collect()] == [4, 4] and hashed == [5, 1]
