@@ -175,3 +175,13 @@ def test_near_pairs_of_cold_and_hot_keys(spark):
     frame = spark.createDataFrame(rows, "id long, ts long, k string, t int")
     got = near_pairs(frame, "k", "t", block=50)
     assert {(r.a, r.b): r.n for r in got.collect()} == expected
+
+
+def test_tokens_are_looked_up_once_for_their_pairs(spark):
+    """Without hot keys, one join brings each impression its short token."""
+    rows = spark.range(30_000).selectExpr("id", "id AS ts", "CAST(id % 10000 AS STRING) AS k", "CAST(id % 7 AS STRING) AS t")
+    short = spark.range(7).selectExpr("CAST(id AS STRING) AS tok", "id AS code")
+    pairs = near_pairs(rows, "k", "t", coded=lambda part: part.join(short.hint("merge"), "tok").select("id", "ts", "key", F.col("code").alias("tok")))
+    assert pairs._jdf.queryExecution().sparkPlan().toString().count("SortMergeJoin") == 1
+    assert {(r.a, r.b): r.n for r in pairs.collect()} == {(r.a, r.b): r.n for r in near_pairs(
+        rows.selectExpr("id", "ts", "k", "CAST(t AS LONG) AS t"), "k", "t").collect()}
