@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clickforge.operators import boosting
 from clickforge.operators.boosting import BoostParams
+from clickforge.operators.metrics import roc_auc
 from clickforge.plans.feature_jobs import FeatureConfig, click_feature_matrix, feature_columns
 from clickforge.plans.model_jobs import labelled_matrix, model_inputs, stored_tables, train_click_model
 from clickforge.sources import tables
@@ -131,6 +132,15 @@ def test_early_stopping_settles_on_the_first_lasting_maximum(spark):
     assert [boosting.auc_curve(margins, p).where("best").first()["round"] for p in (3, 4)] == [2, 6]
 
 
+def test_scores_are_moved_once_for_the_auc_of_each_round(spark):
+    scored = spark.range(3000).selectExpr("id", "CAST(id % 3 = 0 AS DOUBLE) AS label", "CAST(id % 5 AS INT) AS round", "(id * 37 % 101) / 7.0 AS score")
+    few, many = (roc_auc(scored, by=["round"], few_ties=few) for few in (True, False))
+    assert sorted(few.collect()) == sorted(many.collect())
+
+    plan = roc_auc(scored, by=["round"], few_ties=True)._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and "__s#" in line]
+
+
 def test_many_rows_are_fitted_in_few_tasks_and_not_moved(spark):
     rows = spark.range(1_000_000, numPartitions=60).withColumn("label", F.lit(0.0))
     fitted = boosting._fitted_rows(rows, PARAMS)
