@@ -122,6 +122,11 @@ def test_an_extended_model_equals_a_longer_fit(spark):
         margins[name] = {r.id: r.margins for r in table.collect()}
     assert all(margins["grown"][i][:5] == pytest.approx(m) and len(margins["grown"][i]) == 12 for i, m in margins["short"].items())
 
+    # Only the added rounds need to be scored; their AUCs go on where the shorter model's end.
+    added = boosting.margins_by_round(grown, data, boosting.leaf_values(nodes, grown.treeWeights), since=5)
+    assert {r.id: r.margins for r in added.collect()} == {i: m[5:] for i, m in margins["grown"].items()}
+    assert sorted(boosting.round_aucs(added, 5).collect()) == sorted(boosting.round_aucs(table).where("round > 5").collect())
+
 
 def test_early_stopping_settles_on_the_first_lasting_maximum(spark):
     # Round 2 ranks perfectly but for one pair, rounds 3 to 5 don't do better, round 6 does.
